@@ -240,3 +240,84 @@ class _TableModelReader(MLReader):
         return instance
 
 
+
+
+class FrequencyCounter(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """Learns, per input column, how many training rows hold each whole value.
+
+    The model adds one count column per input; a value unseen in training (or a
+    null) counts ``unseenValue`` (default 0).  The count tables grow with the
+    data, so they are applied by joins and saved as Parquet beside the stage.
+    """
+
+    inputCols = Param(Params._dummy(), "inputCols", "columns to count", TypeConverters.toListString)
+    outputCols = Param(Params._dummy(), "outputCols", "count columns", TypeConverters.toListString)
+    unseenValue = Param(Params._dummy(), "unseenValue", "count for unseen values", TypeConverters.toFloat)
+
+    @keyword_only
+    def __init__(self, inputCols=None, outputCols=None, unseenValue=0.0):
+        super().__init__()
+        self._setDefault(inputCols=[], outputCols=[], unseenValue=0.0)
+        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+
+    def _fit(self, dataset: DataFrame) -> "FrequencyCounterModel":
+        model = FrequencyCounterModel(inputCols=self.getOrDefault(self.inputCols),
+                                      outputCols=self.getOrDefault(self.outputCols),
+                                      unseenValue=self.getOrDefault(self.unseenValue))
+        model.tables = [
+            dataset.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).cast("double").alias(o))
+            for c, o in zip(self.getOrDefault(self.inputCols), self.getOrDefault(self.outputCols))]
+        return model
+
+
+class FrequencyCounterModel(Model, MLWritable, MLReadable):
+    inputCols = Param(Params._dummy(), "inputCols", "columns to count", TypeConverters.toListString)
+    outputCols = Param(Params._dummy(), "outputCols", "count columns", TypeConverters.toListString)
+    unseenValue = Param(Params._dummy(), "unseenValue", "count for unseen values", TypeConverters.toFloat)
+
+    @keyword_only
+    def __init__(self, inputCols=None, outputCols=None, unseenValue=0.0):
+        super().__init__()
+        self._setDefault(inputCols=[], outputCols=[], unseenValue=0.0)
+        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+        self.tables: list[DataFrame] = []
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        out = dataset
+        fill = float(self.getOrDefault(self.unseenValue))
+        for c, o, table in zip(self.getOrDefault(self.inputCols), self.getOrDefault(self.outputCols), self.tables):
+            out = out.join(table, c, "left").withColumn(o, F.coalesce(F.col(o), F.lit(fill)))
+        return out
+
+    def write(self) -> MLWriter:
+        return _CounterWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _CounterReader(cls)
+
+
+class _CounterWriter(MLWriter):
+    def __init__(self, instance):
+        super().__init__()
+        self.instance = instance
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession)
+        for i, table in enumerate(self.instance.tables):
+            table.write.mode("overwrite").parquet(f"{path}/data/{i}")
+
+
+class _CounterReader(MLReader):
+    def __init__(self, cls):
+        super().__init__()
+        self.cls = cls
+
+    def load(self, path: str):
+        spark = SparkSession.active()
+        metadata = DefaultParamsReader.loadMetadata(path, spark.sparkContext)
+        instance = self.cls()
+        DefaultParamsReader.getAndSetParams(instance, metadata)
+        instance.tables = [spark.read.parquet(f"{path}/data/{i}")
+                           for i in range(len(instance.getOrDefault(instance.inputCols)))]
+        return instance
