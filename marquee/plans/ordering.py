@@ -13,7 +13,8 @@ from marquee.plans import duckdb_sql as Q
 from marquee.plans.cleaning import chronological_rows
 from marquee.sources.catalog import MODEL_COLUMNS, TableSet
 
-BUDGET_ORDER = [F.col("budget_usd").asc_nulls_first(), F.col("imdb_title_id").asc()]
+def budget_order():
+    return [F.col("budget_usd").asc_nulls_first(), F.col("imdb_title_id").asc()]
 
 
 def budget_indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def budget_indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     films = distinct_films(t.movies.select("imdb_title_id", "title", "budget"))
     films = fx_convert(films, t.currencies).where(F.col("budget_usd").isNotNull())
-    return O.global_index(films.select("imdb_title_id", "title", "budget_usd"), BUDGET_ORDER, "pos", total="n")
+    return O.global_index(films.select("imdb_title_id", "title", "budget_usd"), budget_order(), "pos", total="n")
 
 
 def run_sort_and_index(spark: SparkSession, tables_dir: str) -> DataFrame:
