@@ -30,9 +30,9 @@ def strip_ws(col: Column | str) -> Column:
 
 
 def money_currency(col: Column | str) -> Column:
-    """Currency token of a ``"<token> <digits>"`` cell, else null."""
+    """Currency token of a ``"<token> <digits>"`` cell whose amount fits a bigint, else null."""
     t = strip_ws(col)
-    return F.when(t.rlike(MONEY_PATTERN), F.regexp_extract(t, MONEY_PATTERN, 1))
+    return F.when(money_amount(col).isNotNull(), F.regexp_extract(t, MONEY_PATTERN, 1))
 
 
 def money_amount(col: Column | str) -> Column:

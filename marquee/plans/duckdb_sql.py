@@ -19,7 +19,7 @@ def money_amount(x: str) -> str:
 
 def money_currency(x: str) -> str:
     s = strip(x)
-    return (f"(CASE WHEN regexp_matches({s}, '^(\\S+)\\s+([0-9]+)$') "
+    return (f"(CASE WHEN {money_amount(x)} IS NOT NULL "
             f"THEN regexp_extract({s}, '^(\\S+)\\s+([0-9]+)$', 1) END)")
 
 
