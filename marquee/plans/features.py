@@ -27,7 +27,7 @@ from marquee.operators.dedupe import distinct_films
 from marquee.operators.encoders import MultiHotFixed
 from marquee.operators.inflation import inflation_adjust
 from marquee.operators.ordering import global_index
-from marquee.sources.catalog import TableSet
+from marquee.sources.catalog import MODEL_COLUMNS, TableSet
 
 DESCRIPTOR_COLUMNS = ["imdb_title_id", "title", "production_company", "director", "writer", "actors",
                       "description", "avg_vote", "country"]
@@ -117,3 +117,75 @@ m AS (SELECT DISTINCT imdb_title_id, title FROM movies)
 SELECT t.title, m.imdb_title_id, t.star_power, t.actor1_films, t.actor2_films, t.actor3_films, t.prev_income_mean
 FROM t LEFT JOIN m ON m.title = t.title
 """
+
+
+def select_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """Ordered projection; a name the table lacks is an error rather than silently skipped."""
+    missing = [n for n in names if n not in df.columns]
+    if missing:
+        raise ValueError(f"columns not in the table: {missing}")
+    return df.select(*names)
+
+
+def drop_rename_columns(df: DataFrame, drop: list[str], rename: dict[str, str]) -> DataFrame:
+    """Drop and rename columns, failing on names the table lacks (Spark would ignore them)."""
+    unknown = [n for n in [*drop, *rename] if n not in df.columns]
+    if unknown:
+        raise ValueError(f"columns not in the table: {unknown}")
+    return df.drop(*drop).withColumnsRenamed(rename)
+
+
+def run_select_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The thirteen modelling columns of the raw catalogue, in order."""
+    return select_columns(TableSet(spark, tables_dir).movies, MODEL_COLUMNS)
+
+
+SELECT_COLUMNS_SQL = ("SELECT imdb_title_id, title, year, date_published, genre, duration, country, director, "
+                      "writer, production_company, actors, budget, worlwide_gross_income FROM movies")
+
+
+def run_drop_rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model matrix of the feature table: descriptors dropped, the label renamed ``label``."""
+    table = run_film_features(spark, tables_dir)
+    return drop_rename_columns(table, DESCRIPTOR_COLUMNS, {LABEL: "label"})
+
+
+def run_attach_right(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title star power attached to films keeping every credited title (films without credits drop out)."""
+    t = TableSet(spark, tables_dir)
+    star = t.credits.groupBy("title").agg(F.max("shifted").alias("star_power"))
+    films = distinct_films(t.movies.select("imdb_title_id", "title"))
+    return films.join(star, "title", "right").select("title", "imdb_title_id", "star_power")
+
+
+ATTACH_RIGHT_SQL = """
+SELECT s.title, m.imdb_title_id, s.star_power
+FROM (SELECT DISTINCT imdb_title_id, title FROM movies) m
+RIGHT JOIN (SELECT title, max(shifted) AS star_power FROM credits GROUP BY title) s ON m.title = s.title
+"""
+
+
+def run_attach_left(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-title cast experience and mean previous gross attached to every film (nulls when uncredited)."""
+    t = TableSet(spark, tables_dir)
+    per_title = title_cast_features(t.credits).drop("star_power")
+    films = distinct_films(t.movies.select("imdb_title_id", "title"))
+    return films.join(per_title, "title", "left").select(
+        "imdb_title_id", "title", "actor1_films", "actor2_films", "actor3_films", "prev_income_mean")
+
+
+ATTACH_LEFT_SQL = """
+WITH f AS (SELECT *, row_number() OVER (PARTITION BY acteur_name ORDER BY year ASC NULLS FIRST, credit_seq)
+                  AS films_so_far,
+                  CASE WHEN row_number() OVER (PARTITION BY acteur_name ORDER BY year ASC NULLS FIRST, credit_seq) = 1
+                       THEN 0.0 ELSE lag(income) OVER (PARTITION BY acteur_name
+                                                      ORDER BY year ASC NULLS FIRST, credit_seq) END AS prev_income
+           FROM credits),
+s AS (SELECT *, row_number() OVER (PARTITION BY title ORDER BY credit_seq DESC) AS slot FROM f),
+t AS (SELECT title, max(CASE WHEN slot = 1 THEN films_so_far END) AS actor1_films,
+             max(CASE WHEN slot = 2 THEN films_so_far END) AS actor2_films,
+             max(CASE WHEN slot = 3 THEN films_so_far END) AS actor3_films,
+             avg(prev_income) AS prev_income_mean FROM s GROUP BY title)
+SELECT m.imdb_title_id, m.title, t.actor1_films, t.actor2_films, t.actor3_films, t.prev_income_mean
+FROM (SELECT DISTINCT imdb_title_id, title FROM movies) m LEFT JOIN t ON m.title = t.title
+"""
