@@ -334,3 +334,44 @@ SELECT credit_seq, CASE WHEN budget <> 0 THEN income / budget END AS ratio,
        CASE WHEN budget >= 100000000 AND income / nullif(budget, 0) >= 3 THEN 1 ELSE 0 END AS hit
 FROM credits
 """
+
+
+_NOT_NULL_13 = " AND ".join(c + " IS NOT NULL" for c in MODEL_COLUMNS)
+
+TIERED_MOVIES_SQL = f"""
+WITH r AS (SELECT *, regexp_extract({Q.strip('budget')}, '^(\\S*)', 1) AS tok FROM movies WHERE {_NOT_NULL_13}),
+f AS (SELECT * FROM r WHERE tok IN (SELECT tok FROM r GROUP BY tok HAVING count(*) > 45)),
+m AS (SELECT f.*, {Q.money_currency('f.budget')} AS cur, {Q.money_amount('f.budget')} AS amt, c.value AS rate,
+             {Q.parse_date('f.date_published')} AS d
+      FROM f LEFT JOIN currencies c ON c."in" = {Q.money_currency('f.budget')}),
+t AS (SELECT imdb_title_id, title, {Q.parse_int('year')} AS year, d AS date_published, month(d) AS month,
+             sin(2 * pi() * month(d) / 12) AS month_sin, cos(2 * pi() * month(d) / 12) AS month_cos, genre,
+             {Q.parse_int('duration')} AS duration, country, director, writer, production_company,
+             array_to_string(string_split(actors, ', ')[1:2], ', ') AS actors,
+             CASE WHEN amt IS NULL THEN NULL WHEN cur = '$' THEN CAST(amt AS DOUBLE)
+                  WHEN cur = 'DEM' THEN amt * 0.576 WHEN cur = 'FRF' THEN amt * 0.172
+                  ELSE amt * coalesce(rate, 1.0) END AS budget_usd,
+             {Q.money_amount('worlwide_gross_income')} AS gross,
+             count(*) OVER (PARTITION BY director) AS dc, count(*) OVER (PARTITION BY production_company) AS cc,
+             count(*) OVER (PARTITION BY writer) AS wc
+      FROM m)
+SELECT imdb_title_id, title, year, date_published, month, month_sin, month_cos, genre, duration, country, director,
+       writer, production_company, actors, budget_usd, gross, {Q.tier('dc', [0, 2, 10, 50])} AS director_tier,
+       {Q.tier('cc', [0, 1, 5, 20, 50, 500])} AS company_tier, {Q.tier('wc', [0, 1, 5, 40])} AS writer_tier
+FROM t
+"""
+
+CREW_FEATURES_SQL = f"""
+WITH c AS ({CLEAN_MOVIES_SQL}),
+k AS (SELECT *, count(*) OVER (PARTITION BY director) AS director_count,
+             count(*) OVER (PARTITION BY writer) AS writer_count,
+             count(*) OVER (PARTITION BY production_company) AS company_count,
+             CAST(sum(budget_usd) OVER (PARTITION BY production_company) AS BIGINT) AS company_budget FROM c),
+p AS (SELECT cpi FROM price_index ORDER BY year DESC LIMIT 1)
+SELECT k.imdb_title_id, k.title, k.year, sin(2 * pi() * month(k.date_published) / 12) AS month_sin,
+       cos(2 * pi() * month(k.date_published) / 12) AS month_cos, director_count, writer_count, company_count,
+       {Q.tier('director_count', [0, 2, 10, 50])} AS director_tier, {Q.tier('writer_count', [0, 1, 5, 40])} AS writer_tier,
+       {Q.tier('company_count', [0, 1, 5, 20, 50, 500])} AS company_tier, company_budget,
+       k.budget_usd * p.cpi / i.cpi AS budget_adj, k.gross * p.cpi / i.cpi AS gross_adj
+FROM k CROSS JOIN p LEFT JOIN price_index i ON i.year = least(k.year, 2018)
+"""
