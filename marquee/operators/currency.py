@@ -13,10 +13,10 @@ LEGACY_RATES = {"DEM": 0.576, "FRF": 0.172}
 US_DOLLAR = "$"
 
 
-def rates_table(currencies: DataFrame, token_col: str = "in", rate_col: str = "value") -> DataFrame:
-    """Validated ``(_fx_token, _fx_rate)`` table; a token with two rates fails the job."""
-    require_unique(currencies, token_col, "currency table")
-    return currencies.select(F.col(token_col).alias("_fx_token"), F.col(rate_col).alias("_fx_rate"))
+def rates_table(currencies: DataFrame, token_col: str = "in", rate_col: str = "value") -> tuple[DataFrame, int]:
+    """Validated ``(_fx_token, _fx_rate)`` table and its row count; a token with two rates fails the job."""
+    rows = require_unique(currencies, token_col, "currency table")
+    return currencies.select(F.col(token_col).alias("_fx_token"), F.col(rate_col).alias("_fx_rate")), rows
 
 
 def split_money(df: DataFrame, col: str = "budget", currency: str = "currency",
@@ -32,9 +32,9 @@ def fx_convert(df: DataFrame, currencies: DataFrame, col: str = "budget",
     ``out`` = rate x amount in double precision, truncated toward zero; a token
     with no rate (or a null rate) gives 0; unparsable text gives null.
     """
-    rates = rates_table(currencies)
+    rates, n_rates = rates_table(currencies)
     parted = df.withColumns({"_fx_cur": money_currency(col), "_fx_amt": money_amount(col)})
-    joined = join_lookup(parted, rates, parted["_fx_cur"] == rates["_fx_token"], "left")
+    joined = join_lookup(parted, rates, parted["_fx_cur"] == rates["_fx_token"], "left", rows=n_rates)
     value = (F.when(F.col("_fx_amt").isNull(), F.lit(None).cast("bigint"))
              .when(F.col("_fx_rate").isNull(), F.lit(0).cast("bigint"))
              .otherwise((F.col("_fx_rate") * F.col("_fx_amt").cast("double")).cast("bigint")))
@@ -51,9 +51,9 @@ def fx_convert_fallback(df: DataFrame, currencies: DataFrame, col: str = "budget
     An unknown token (or null rate) keeps its amount; the result is a double and
     is not truncated.
     """
-    rates = rates_table(currencies)
+    rates, n_rates = rates_table(currencies)
     parted = df.withColumns({"_fx_cur": money_currency(col), "_fx_amt": money_amount(col)})
-    joined = join_lookup(parted, rates, parted["_fx_cur"] == rates["_fx_token"], "left")
+    joined = join_lookup(parted, rates, parted["_fx_cur"] == rates["_fx_token"], "left", rows=n_rates)
     amount = F.col("_fx_amt").cast("double")
     cur = F.col("_fx_cur")
     value = F.when(F.col("_fx_amt").isNull(), F.lit(None).cast("double")).when(cur == US_DOLLAR, amount)

@@ -18,14 +18,14 @@ def inflation_adjust(df: DataFrame, price_index: DataFrame, columns: dict[str, s
     ``target_year`` defaults to the latest year of the index.  A null value or
     year, or a base year missing from the index, gives null.
     """
-    require_unique(price_index, "year", "price index")
+    n_years = require_unique(price_index, "year", "price index")
     if target_year is None:
         target_year = price_index.agg(F.max("year")).first()[0]
     target = price_index.where(F.col("year") == target_year).select("cpi").first()
     target_cpi = None if target is None else target[0]
     idx = price_index.select(F.col("year").alias("_pi_year"), F.col("cpi").alias("_pi_cpi"))
     base = df.withColumn("_pi_base", F.least(F.col(year_col), F.lit(cap_year)))
-    joined = join_lookup(base, idx, base["_pi_base"] == idx["_pi_year"], "left")
+    joined = join_lookup(base, idx, base["_pi_base"] == idx["_pi_year"], "left", rows=n_years)
     factor = F.lit(target_cpi).cast("double") / F.col("_pi_cpi")
     return (joined.withColumns({out: F.col(src).cast("double") * factor for src, out in columns.items()})
             .drop("_pi_base", "_pi_year", "_pi_cpi"))

@@ -10,20 +10,23 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def join_lookup(df: DataFrame, lookup: DataFrame, on, how: str = "left",
-                row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                row_limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
     """Join ``lookup`` onto ``df``; broadcast it when its row count is within ``row_limit``.
 
     The count is taken on the lookup side only (a small table such as exchange
     rates or a price index), so the check is cheap; beyond the limit the join
-    falls back to a regular shuffle join chosen by Catalyst.
+    falls back to a regular shuffle join chosen by Catalyst.  ``rows`` is a row
+    count the caller already knows (it saves the counting job).
     """
-    small = lookup.limit(row_limit + 1).count() <= row_limit
+    small = (rows if rows is not None else lookup.limit(row_limit + 1).count()) <= row_limit
     right = F.broadcast(lookup) if small else lookup
     return df.join(right, on, how)
 
 
-def require_unique(df: DataFrame, key: str, what: str) -> None:
-    """Fail when ``key`` repeats in ``df`` (for example a currency with two rates)."""
-    dup = df.groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise ValueError(f"{what}: value {dup[0][key]!r} of {key!r} appears more than once")
+def require_unique(df: DataFrame, key: str, what: str) -> int:
+    """Fail when ``key`` repeats in ``df`` (for example a currency with two rates); return the row count."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    row = counts.agg(F.sum("_n").alias("rows"), F.max_by(key, "_n").alias("k"), F.max("_n").alias("m")).first()
+    if row["m"] is not None and row["m"] > 1:
+        raise ValueError(f"{what}: value {row['k']!r} of {key!r} appears more than once")
+    return int(row["rows"] or 0)

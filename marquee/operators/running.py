@@ -106,8 +106,6 @@ def running_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     out = out.withColumns(result_cols)
     helper = [c for c in out.columns if c.startswith("_rs_")]
     out = out.drop(*helper)
-    if null_keys.isEmpty():
-        return out
     null_fill = {c: F.lit(None).cast(out.schema[c].dataType) for c in result_cols}
     nulls = null_keys.withColumns(null_fill).drop(*[c for c in null_keys.columns if c.startswith("_rs_")])
     return out.unionByName(nulls.select(*out.columns))
