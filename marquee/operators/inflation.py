@@ -24,7 +24,8 @@ def inflation_adjust(df: DataFrame, price_index: DataFrame, columns: dict[str, s
     target = price_index.where(F.col("year") == target_year).select("cpi").first()
     target_cpi = None if target is None else target[0]
     idx = price_index.select(F.col("year").alias("_pi_year"), F.col("cpi").alias("_pi_cpi"))
-    base = df.withColumn("_pi_base", F.least(F.col(year_col), F.lit(cap_year)))
+    # least() skips nulls, so an unknown year is kept null explicitly.
+    base = df.withColumn("_pi_base", F.when(F.col(year_col).isNotNull(), F.least(F.col(year_col), F.lit(cap_year))))
     joined = join_lookup(base, idx, base["_pi_base"] == idx["_pi_year"], "left", rows=n_years)
     factor = F.lit(target_cpi).cast("double") / F.col("_pi_cpi")
     return (joined.withColumns({out: F.col(src).cast("double") * factor for src, out in columns.items()})

@@ -173,7 +173,7 @@ def run_inflation_adjust(spark: SparkSession, tables_dir: str) -> DataFrame:
 INFLATION_ADJUST_SQL = """
 SELECT c.credit_seq, c.year, c.budget * t.cpi / p.cpi AS budget_adj, c.income * t.cpi / p.cpi AS income_adj
 FROM credits c
-LEFT JOIN price_index p ON p.year = least(c.year, 2018)
+LEFT JOIN price_index p ON c.year IS NOT NULL AND p.year = least(c.year, 2018)
 CROSS JOIN (SELECT cpi FROM price_index ORDER BY year DESC LIMIT 1) t
 """
 
@@ -373,5 +373,5 @@ SELECT k.imdb_title_id, k.title, k.year, sin(2 * pi() * month(k.date_published)
        {Q.tier('director_count', [0, 2, 10, 50])} AS director_tier, {Q.tier('writer_count', [0, 1, 5, 40])} AS writer_tier,
        {Q.tier('company_count', [0, 1, 5, 20, 50, 500])} AS company_tier, company_budget,
        k.budget_usd * p.cpi / i.cpi AS budget_adj, k.gross * p.cpi / i.cpi AS gross_adj
-FROM k CROSS JOIN p LEFT JOIN price_index i ON i.year = least(k.year, 2018)
+FROM k CROSS JOIN p LEFT JOIN price_index i ON k.year IS NOT NULL AND i.year = least(k.year, 2018)
 """
