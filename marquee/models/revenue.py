@@ -25,7 +25,7 @@ from marquee.operators.ordering import contiguous_fold, global_index
 from marquee.plans.features import FEATURE_COLUMNS, LABEL
 
 SEED = 20220101
-PARALLEL_FITS = 4
+PARALLEL_FITS = 8
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ SERVED = Boosting(0.1, 100, 2)
 def gbt(setting: Boosting, features: str = "features", label: str = LABEL) -> GBTRegressor:
     return GBTRegressor(featuresCol=features, labelCol=label, maxIter=setting.trees, maxDepth=setting.depth,
                         stepSize=setting.learning_rate / 2.0, lossType="squared", seed=SEED,
-                        subsamplingRate=1.0, featureSubsetStrategy="all", cacheNodeIds=True,
+                        subsamplingRate=1.0, featureSubsetStrategy="all", cacheNodeIds=setting.depth >= 5,
                         checkpointInterval=10)
 
 
@@ -93,6 +93,7 @@ def lower_half(table: DataFrame, pos: str = "pos") -> DataFrame:
 
 
 def persist(df: DataFrame) -> DataFrame:
+    """Keep a training set in memory (spilling to disk) across the many jobs of iterative fits."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
