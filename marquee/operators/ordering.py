@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +25,13 @@ def global_index(df: DataFrame, order: Sequence[Column], name: str = "pos",
                  total: str | None = None) -> DataFrame:
     """Add ``name`` = 0-based position in ``order`` (which should be total); optionally ``total`` = n."""
     ensure_checkpoint_dir(df.sparkSession)
-    tagged = (df.orderBy(*order).withColumn("_gi_mid", F.monotonically_increasing_id())
+    # The sort samples range bounds in one pass and shuffles in another.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = (source.orderBy(*order).withColumn("_gi_mid", F.monotonically_increasing_id())
               .withColumns({"_gi_part": F.shiftright("_gi_mid", _LOCAL_BITS),
                             "_gi_local": F.col("_gi_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)})
               .checkpoint(eager=True))
+    source.unpersist(blocking=False)
     sizes = tagged.groupBy("_gi_part").agg(F.count(F.lit(1)).alias("_gi_size"))
     # One row per partition: a tiny table, so a global window over it is cheap.
     offsets = sizes.withColumns({

@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,6 +65,9 @@ def running_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     null_keys = staged.where(key_null)
     staged = staged.where(~key_null)
 
+    # Range bounds are sampled in one pass and the rows shuffled in another; keep
+    # the input for both rather than computing it twice.
+    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (staged.repartitionByRange(n_chunks, *[F.col(k).asc_nulls_first() for k in keys], *order)
               .withColumn("_rs_chunk", F.spark_partition_id()))
     local_w = Window.partitionBy(*keys, "_rs_chunk").orderBy(*order)
@@ -74,6 +78,7 @@ def running_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     for name in lags:
         local_cols[f"_rs_p_{name}"] = F.lag(f"_rs_l_{name}", 1).over(local_w)
     local = ranged.withColumns(local_cols).checkpoint(eager=True)
+    staged.unpersist(blocking=False)
 
     aggs = [F.count(F.lit(1)).alias("_rs_cnt")]
     aggs += [F.sum(f"_rs_v_{name}").alias(f"_rs_t_{name}") for name in sums]

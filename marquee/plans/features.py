@@ -15,6 +15,7 @@ row per title; crew timelines are counted over the surviving films only.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,8 @@ LABEL = "log_gross"
 MISSING_TOKENS = ["NA", "N/A", "NaN", "null"]
 MIN_BUDGET = 100
 
+# Wide descriptor text carried beside the features but not used to compute them.
+_WIDE = ["actors", "description", "avg_vote", "country"]
 _RAW_KEEP = ["imdb_title_id", "title", "year", "date_published", "genre", "duration", "country", "director",
              "writer", "production_company", "actors", "description", "avg_vote", "budget",
              "worlwide_gross_income"]
@@ -50,15 +53,24 @@ def _missing_as_null(c: str) -> F.Column:
 
 def film_features(movies: DataFrame, credits: DataFrame, currencies: DataFrame,
                   price_index: DataFrame) -> DataFrame:
-    """Build the feature table (see the module docstring)."""
+    """Build the feature table (see the module docstring).
+
+    The pipeline runs on narrow film rows; the wide descriptor text (cast list,
+    synopsis, rating, country) is de-duplicated and joined once at the end, so
+    long synopses cross the network in a single shuffle.
+    """
     per_title = title_cast_features(credits, actor_careers(credits)).withColumnRenamed(
         "prev_income_mean", "prev_income")
-    films = distinct_films(movies.select(*_RAW_KEEP))
-    films = films.select(*[_missing_as_null(c) if c != "avg_vote" else P.nan_to_null(c).alias(c)
-                           for c in _RAW_KEEP])
-    joined = films.join(per_title, "title")
-    kept = joined.na.drop("any", subset=_RAW_KEEP + ["star_power", "actor1_films", "actor2_films",
-                                                     "actor3_films", "prev_income"])
+    cleaned = movies.select(*[_missing_as_null(c) if c != "avg_vote" else P.nan_to_null(c).alias(c)
+                              for c in _RAW_KEEP])
+    complete_text = F.lit(True)
+    for c in _WIDE:
+        complete_text = complete_text & F.col(c).isNotNull()
+    films = distinct_films(cleaned.select(*[c for c in _RAW_KEEP if c not in _WIDE],
+                                          complete_text.alias("_text_complete")))
+    joined = films.where("_text_complete").join(per_title, "title")
+    kept = joined.na.drop("any", subset=[c for c in _RAW_KEEP if c not in _WIDE] + [
+        "star_power", "actor1_films", "actor2_films", "actor3_films", "prev_income"])
     date = P.parse_date("date_published")
     typed = kept.withColumns({
         "year": P.parse_int("year"), "duration": P.parse_int("duration"),
@@ -69,12 +81,16 @@ def film_features(movies: DataFrame, credits: DataFrame, currencies: DataFrame,
     money = fx_convert(flagged, currencies, "budget", "budget_usd").where(F.col("budget_usd") > MIN_BUDGET)
     money = inflation_adjust(money, price_index, {"budget_usd": "_budget_adj", "gross": "_gross_adj"})
     money = money.withColumns({"budget": P.log10_positive("_budget_adj"), LABEL: P.log10_positive("_gross_adj")})
-    money = money.na.drop("any", subset=["budget", LABEL])
+    # The surviving films feed both the crew timelines and the final table.
+    money = money.na.drop("any", subset=["budget", LABEL]).persist(StorageLevel.MEMORY_AND_DISK)
     counts = crew_running_count(money.select("imdb_title_id", "year", "production_company", "director", "writer"))
     table = money.join(counts, "imdb_title_id")
-    table = table.select(*DESCRIPTOR_COLUMNS, *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS],
-                         F.col(LABEL).cast("double"))
-    return global_index(table, [F.col("budget").asc(), F.col("imdb_title_id").asc()], "pos")
+    table = table.select(*[c for c in DESCRIPTOR_COLUMNS if c not in _WIDE],
+                         *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS], F.col(LABEL).cast("double"))
+    indexed = global_index(table, [F.col("budget").asc(), F.col("imdb_title_id").asc()], "pos")
+    money.unpersist(blocking=False)
+    text = distinct_films(cleaned.select("imdb_title_id", *_WIDE))
+    return indexed.join(text, "imdb_title_id").select(*DESCRIPTOR_COLUMNS, *FEATURE_COLUMNS, LABEL, "pos")
 
 
 def run_film_features(spark: SparkSession, tables_dir: str) -> DataFrame:
