@@ -375,3 +375,8 @@ SELECT k.imdb_title_id, k.title, k.year, sin(2 * pi() * month(k.date_published)
        k.budget_usd * p.cpi / i.cpi AS budget_adj, k.gross * p.cpi / i.cpi AS gross_adj
 FROM k CROSS JOIN p LEFT JOIN price_index i ON k.year IS NOT NULL AND i.year = least(k.year, 2018)
 """
+
+UNLOG_SCALE_SQL = f"""
+SELECT imdb_title_id, log10(gross) AS log_gross, round_even(pow(10, log10(gross)), 2) AS dollars
+FROM (SELECT imdb_title_id, {Q.money_amount('worlwide_gross_income')} AS gross FROM movies) WHERE gross > 0
+"""

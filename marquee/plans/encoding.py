@@ -118,3 +118,11 @@ c AS (SELECT production_company, count(*) AS n FROM f WHERE year < 2018 AND prod
 SELECT f.imdb_title_id, c.n AS company_train_count, {Q.tier('c.n', [0, 1, 5, 20, 50, 500])} AS company_tier
 FROM f LEFT JOIN c USING (production_company)
 """
+
+_TOKENS = f"list_distinct(list_filter({_GENRE_LIST}, lambda x: x <> '' AND x <> 'NA'))"
+MULTI_HOT_LEARNED_SQL = f"""
+WITH f AS (SELECT imdb_title_id, CASE WHEN genre IS NULL THEN [] ELSE {_TOKENS} END AS tokens FROM {_FILMS}),
+v AS (SELECT list(t ORDER BY t) AS vocab FROM (SELECT DISTINCT unnest(tokens) AS t FROM f))
+SELECT f.imdb_title_id, list_transform(v.vocab, lambda t: CASE WHEN list_contains(f.tokens, t) THEN 1 ELSE 0 END)
+       AS flags FROM f, v
+"""
