@@ -1,8 +1,9 @@
 """Approximate profiles against exact values on the sf0.01 tables."""
 
-import duckdb
 import os
 
+import duckdb
+
 from marquee.plans.encoding import run_robust_scale_approx
 from marquee.plans.profiling import run_table_profile, run_table_profile_approx
 from marquee.plans import duckdb_sql as Q
@@ -23,7 +24,8 @@ def test_approx_quantiles_within_one_percent_rank(spark, sf_medium):
             assert q in xs
             lo, hi = xs.index(q), m - 1 - xs[::-1].index(q)
             target = p * m
-            assert min(abs(lo - target), abs(hi - target)) <= 0.01 * m + 1
+            error = 0 if lo <= target <= hi else min(abs(lo - target), abs(hi - target))
+            assert error <= 0.01 * m + 1
 
 
 def test_approx_distinct_within_five_percent(spark, sf_medium):
