@@ -22,3 +22,14 @@ def test_feature_table_shape_and_order(spark, sf_small):
     assert cands.count() == t.candidates.count()
     assert set(FEATURE_COLUMNS) <= set(cands.columns)
     assert os.path.isdir(sf_small)
+
+
+def test_catalog_slice_keeps_last_position_per_title(spark, sf_medium):
+    from marquee.plans.search import catalog_records
+    t = TableSet(spark, sf_medium)
+    table = film_features(t.movies, t.credits, t.currencies, t.price_index).cache()
+    got = {r["title"]: r["pos"] for r in catalog_records(table, 100, 400).collect()}
+    expected = {}
+    for r in table.where((F.col("pos") >= 100) & (F.col("pos") < 500)).select("title", "pos").collect():
+        expected[r["title"]] = max(expected.get(r["title"], -1), r["pos"])
+    assert got == expected and got
