@@ -176,19 +176,20 @@ def permutation_importance(model: PipelineModel, rows: DataFrame, repeats: int =
     donor = donors[0]
     for d in donors[1:]:
         donor = donor.unionByName(d)
-    paired = base.join(donor, "_p")
+    # Each row keeps its own baseline prediction, so a permutation that leaves the
+    # predictions unchanged gives a drop of exactly zero.
+    scored_base = model.transform(base).select("_p", LABEL, *FEATURE_COLUMNS, F.col("prediction").alias("_base"))
+    paired = scored_base.join(donor, "_p")
     exploded = paired.withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(len(FEATURE_COLUMNS) - 1))))
-    permuted = exploded.select("_rep", "_j", LABEL, *[
+    permuted = exploded.select("_rep", "_j", LABEL, "_base", *[
         F.when(F.col("_j") == i, F.col(f"_d_{c}")).otherwise(F.col(c)).alias(c)
         for i, c in enumerate(FEATURE_COLUMNS)])
     scored = model.transform(permuted)
     label_var = rows.agg(F.var_pop(LABEL)).first()[0] or 0.0
-    n = rows.count()
-    sst = label_var * n
-    base_sse = model.transform(rows).agg(F.sum(F.pow(F.col("prediction") - F.col(LABEL), 2))).first()[0]
-    r2_base = 1.0 - base_sse / sst if sst else 0.0
-    per = scored.groupBy("_rep", "_j").agg(F.sum(F.pow(F.col("prediction") - F.col(LABEL), 2)).alias("sse"))
-    drops = per.withColumn("drop", F.lit(r2_base) - (F.lit(1.0) - F.col("sse") / F.lit(sst)))
+    sst = label_var * rows.count()
+    delta = F.pow(F.col("prediction") - F.col(LABEL), 2) - F.pow(F.col("_base") - F.col(LABEL), 2)
+    per = scored.groupBy("_rep", "_j").agg(F.sum(delta).alias("dsse"))
+    drops = per.withColumn("drop", F.col("dsse") / F.lit(sst) if sst else F.lit(0.0))
     stats = drops.groupBy("_j").agg(F.avg("drop").alias("importance_mean"),
                                     F.stddev_pop("drop").alias("importance_std"))
     names = F.create_map(*[x for i, c in enumerate(FEATURE_COLUMNS) for x in (F.lit(i), F.lit(c))])
