@@ -42,7 +42,7 @@ def gbt(setting: Boosting, features: str = "features", label: str = LABEL) -> GB
     return GBTRegressor(featuresCol=features, labelCol=label, maxIter=setting.trees, maxDepth=setting.depth,
                         stepSize=setting.learning_rate / 2.0, lossType="squared", seed=SEED,
                         subsamplingRate=1.0, featureSubsetStrategy="all", cacheNodeIds=setting.depth >= 5,
-                        checkpointInterval=10)
+                        checkpointInterval=25)
 
 
 def assembler(cols: list[str] | None = None, out: str = "features") -> VectorAssembler:
