@@ -10,7 +10,7 @@ from marquee.operators.crew import CREW_ROLES
 from marquee.operators.dedupe import distinct_films
 from marquee.sources.catalog import TableSet
 
-# Career order used by the reference queries below: year (null first), then credit_seq.
+# Career order used by the expected-result queries below: year (null first), then credit_seq.
 _CAREER = "PARTITION BY acteur_name ORDER BY year ASC NULLS FIRST, credit_seq"
 _HIT = ("CASE WHEN budget >= 100000000 AND income / nullif(budget, 0) >= 3 THEN 1 ELSE 0 END")
 

@@ -1,7 +1,7 @@
-"""SQL fragments for DuckDB reference queries that state what the jobs return.
+"""SQL fragments for DuckDB expected-result queries that state what the jobs return.
 
 The fragments spell out the same text rules as ``marquee.functions.parsing`` in
-DuckDB's dialect; the reference queries in the job modules are built from them.
+DuckDB's dialect; the expected-result queries in the job modules are built from them.
 """
 
 from __future__ import annotations
