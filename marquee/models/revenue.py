@@ -135,7 +135,11 @@ def fold_errors_by_trees(table: DataFrame, learning_rate: float, depth: int, tre
 
 def fit_served(table: DataFrame, setting: Boosting = SERVED) -> PipelineModel:
     """The served model: fitted on the upper (high-budget) half of the feature table."""
-    return revenue_pipeline(setting).fit(persist(upper_half(table)))
+    train = persist(upper_half(table))
+    try:
+        return revenue_pipeline(setting).fit(train)
+    finally:
+        train.unpersist()
 
 
 def tree_split_counts(model_dir: str, spark) -> DataFrame:

@@ -41,12 +41,15 @@ def run_fit_revenue_model(spark: SparkSession, tables_dir: str, model_dir: str |
     table = _features(spark, tables_dir)
     train_and_save(spark, table, model_dir)
     errors = R.fold_errors(R.upper_half(table))
+    table.unpersist()
     return spark.createDataFrame([(i, float(e)) for i, e in enumerate(errors)], "fold int, mae double")
 
 
 def run_cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five contiguous budget-band folds over the whole feature table; MAE per fold and the mean."""
-    errors = R.fold_errors(_features(spark, tables_dir))
+    table = _features(spark, tables_dir)
+    errors = R.fold_errors(table)
+    table.unpersist()
     mean = round(sum(errors) / len(errors), 2)
     return spark.createDataFrame([(i, float(e), mean) for i, e in enumerate(errors)],
                                  "fold int, mae double, mean_mae double")
@@ -59,6 +62,7 @@ def run_segment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, half in (("lower", R.lower_half(table)), ("upper", R.upper_half(table))):
         errors = R.fold_errors(half)
         rows.append((name, half.count(), round(sum(errors) / len(errors), 3)))
+    table.unpersist()
     return spark.createDataFrame(rows, "segment string, rows bigint, mae double")
 
 
@@ -72,6 +76,7 @@ def run_grid_search(spark: SparkSession, tables_dir: str, model_dir: str | None
     best = min(rows, key=lambda r: (r[3], r[0], r[1]))
     refit = R.revenue_pipeline(R.Boosting(best[0], best[1], best[2])).fit(table)
     refit.write().save(model_dir or fresh_output_path(spark, "grid_search_model"))
+    table.unpersist()
     return spark.createDataFrame([(r[0], r[1], r[2], float(r[3]), r == best) for r in rows],
                                  "learning_rate double, trees int, depth int, mean_mae double, best boolean")
 
