@@ -16,6 +16,7 @@ _HIT = ("CASE WHEN budget >= 100000000 AND income / nullif(budget, 0) >= 3 THEN
 
 
 def run_actor_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per credit, the actor's number of credits so far in career order, this one included."""
     careers = C.actor_careers(TableSet(spark, tables_dir).credits)
     return careers.select("credit_seq", "acteur_name", "films_so_far")
 
@@ -26,6 +27,7 @@ SELECT credit_seq, acteur_name, row_number() OVER ({_CAREER}) AS films_so_far FR
 
 
 def run_actor_running_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per credit, the actor's blockbusters so far (this one included) and whether they have any."""
     careers = C.actor_careers(TableSet(spark, tables_dir).credits)
     return careers.select("credit_seq", "hits_so_far", "known")
 
@@ -38,6 +40,7 @@ SELECT credit_seq, hits_so_far, CASE WHEN hits_so_far >= 1 THEN 1 ELSE 0 END AS
 
 
 def run_actor_prior_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per credit, the actor's blockbusters strictly before it: the star power at that point."""
     careers = C.actor_careers(TableSet(spark, tables_dir).credits)
     return careers.select("credit_seq", "prior_hits")
 
@@ -49,6 +52,7 @@ SELECT credit_seq, coalesce(sum({_HIT}) OVER ({_CAREER} ROWS BETWEEN UNBOUNDED P
 
 
 def run_actor_previous_income(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per credit, the gross of the actor's preceding credit (0 at debut)."""
     careers = C.actor_careers(TableSet(spark, tables_dir).credits)
     return careers.select("credit_seq", "prev_income")
 
@@ -62,6 +66,7 @@ ACTOR_PREVIOUS_INCOME_SQL = f"SELECT credit_seq, prev_income FROM ({_PREV_INCOME
 
 
 def run_title_running_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per credit, the running total of supplied star power within its title."""
     out = C.title_running_hits(TableSet(spark, tables_dir).credits)
     return out.select("credit_seq", "title_total")
 
@@ -74,6 +79,7 @@ SELECT credit_seq, CASE WHEN shifted IS NOT NULL THEN sum(shifted) OVER (
 
 
 def run_latest_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per actor, the title and gross of their latest credit."""
     return C.latest_value(TableSet(spark, tables_dir).credits)
 
 
@@ -85,6 +91,7 @@ SELECT acteur_name, title AS latest_title, income AS latest_income FROM (
 
 
 def run_cast_star_power(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title, the highest supplied star power among its credits."""
     return C.cast_star_power(TableSet(spark, tables_dir).credits)
 
 
@@ -92,6 +99,7 @@ CAST_STAR_POWER_SQL = "SELECT title, max(shifted) AS star_power FROM credits GRO
 
 
 def run_cast_previous_income(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title, the mean previous-film gross of its credited actors."""
     careers = C.actor_careers(TableSet(spark, tables_dir).credits)
     return C.cast_previous_income(careers)
 
@@ -102,6 +110,7 @@ SELECT title, avg(prev_income) AS prev_income_mean FROM ({_PREV_INCOME}) GROUP B
 
 
 def run_cast_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title, the career film counts of its three last-billed (lead) credits."""
     careers = C.actor_careers(TableSet(spark, tables_dir).credits)
     return C.cast_experience(careers)
 
@@ -119,6 +128,7 @@ CAST_EXPERIENCE_SQL = _SLOTS
 
 
 def run_recent_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per actor, the truncated mean lead experience over the titles of their five latest credits."""
     return C.recent_mean(TableSet(spark, tables_dir).credits)
 
 
@@ -133,6 +143,7 @@ FROM recent LEFT JOIN slots USING (title) GROUP BY acteur_name
 
 
 def run_entity_peak_any_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per actor, the highest cast-experience value of any slot of any title they are credited in."""
     return C.entity_peak_any_slot(TableSet(spark, tables_dir).credits)
 
 
@@ -157,6 +168,7 @@ def entity_peak(credits: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def run_entity_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per actor the peak supplied star power; per crew member or company the number of films."""
     t = TableSet(spark, tables_dir)
     return entity_peak(t.credits, t.movies)
 

@@ -48,6 +48,7 @@ def clean_movie_rows(movies: DataFrame, currencies: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- column cleaning jobs
 
 def run_split_money(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw budget text split into its currency token and integer amount."""
     m = TableSet(spark, tables_dir).movies
     return m.select("imdb_title_id", "budget", P.money_currency("budget").alias("currency"),
                     P.money_amount("budget").alias("amount"))
@@ -60,6 +61,7 @@ SELECT imdb_title_id, budget, {Q.money_currency('budget')} AS currency,
 
 
 def run_clean_income(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worldwide gross text parsed to an integer amount (currency token ignored)."""
     m = TableSet(spark, tables_dir).movies
     return m.select("imdb_title_id", "worlwide_gross_income",
                     P.parse_gross("worlwide_gross_income").alias("gross"))
@@ -72,6 +74,7 @@ FROM movies
 
 
 def run_clean_integers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year and duration text as integers; anything but plain digits is null."""
     m = TableSet(spark, tables_dir).movies
     return m.select("imdb_title_id", P.parse_int("year").alias("year"),
                     P.parse_int("duration").alias("duration"))
@@ -83,6 +86,7 @@ SELECT imdb_title_id, {Q.parse_int('year')} AS year, {Q.parse_int('duration')} A
 
 
 def run_clean_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publication date text as dates (y-M-d, y-M or y)."""
     m = TableSet(spark, tables_dir).movies
     return m.select("imdb_title_id", P.parse_date("date_published").alias("date_published"))
 
@@ -93,6 +97,7 @@ SELECT imdb_title_id, {Q.parse_date('date_published')} AS date_published FROM mo
 
 
 def run_log_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base-10 logarithm of the parsed worldwide gross."""
     m = TableSet(spark, tables_dir).movies
     g = m.select("imdb_title_id", P.parse_gross("worlwide_gross_income").alias("gross"))
     return g.withColumn("log_gross", P.log10_positive("gross"))
@@ -105,11 +110,13 @@ FROM (SELECT imdb_title_id, {Q.money_amount('worlwide_gross_income')} AS gross F
 
 
 def run_unlog_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged gross turned back into dollars rounded to cents."""
     logged = run_log_scale(spark, tables_dir).where(F.col("gross") > 0)
     return logged.select("imdb_title_id", "log_gross", P.unlog10("log_gross").alias("dollars"))
 
 
 def run_month_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publication month encoded as a point on the unit circle."""
     m = TableSet(spark, tables_dir).movies
     d = m.select("imdb_title_id", F.month(P.parse_date("date_published")).alias("month"))
     return d.withColumns({"month_sin": P.month_sin("month"), "month_cos": P.month_cos("month")})
@@ -122,6 +129,7 @@ FROM (SELECT imdb_title_id, month({Q.parse_date('date_published')}) AS month FRO
 
 
 def run_truncate_list(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """Cast lists cut to their first n names."""
     m = TableSet(spark, tables_dir).movies
     return m.select("imdb_title_id", P.truncate_list("actors", n).alias("actors"))
 
@@ -134,6 +142,7 @@ SELECT imdb_title_id, array_to_string(string_split(actors, ', ')[1:5], ', ') AS
 # ---------------------------------------------------------------- money and filters
 
 def run_fx_convert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw budgets converted to whole US dollars; unknown currencies give zero."""
     t = TableSet(spark, tables_dir)
     out = fx_convert(t.movies.select("imdb_title_id", "budget"), t.currencies, keep_parts=True)
     return out.select("imdb_title_id", "currency", "amount", "budget_usd")
@@ -147,6 +156,7 @@ FROM movies m LEFT JOIN currencies c ON c."in" = {Q.money_currency('m.budget')}
 
 
 def run_fx_convert_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw budgets converted with the older rules; unknown currencies keep their amount."""
     t = TableSet(spark, tables_dir)
     out = fx_convert_fallback(t.movies.select("imdb_title_id", "budget"), t.currencies, keep_parts=True)
     return out.select("imdb_title_id", "currency", "amount", "budget_usd")
@@ -164,6 +174,7 @@ FROM (SELECT m.imdb_title_id, {Q.money_currency('m.budget')} AS currency,
 
 
 def run_inflation_adjust(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit budgets and incomes restated in dollars of the price index's latest year."""
     t = TableSet(spark, tables_dir)
     c = t.credits.select("credit_seq", "year", "budget", "income")
     out = inflation_adjust(c, t.price_index, {"budget": "budget_adj", "income": "income_adj"})
@@ -179,6 +190,7 @@ CROSS JOIN (SELECT cpi FROM price_index ORDER BY year DESC LIMIT 1) t
 
 
 def run_drop_null_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The thirteen modelling columns with incomplete rows dropped."""
     return model_rows(TableSet(spark, tables_dir).movies)
 
 
@@ -189,6 +201,7 @@ WHERE {' AND '.join(c + ' IS NOT NULL' for c in MODEL_COLUMNS)}
 
 
 def run_filter_budget(spark: SparkSession, tables_dir: str, floor: int = 100) -> DataFrame:
+    """Films whose dollar budget exceeds a floor (100 by default)."""
     t = TableSet(spark, tables_dir)
     out = fx_convert(t.movies.select("imdb_title_id", "budget"), t.currencies)
     return out.where(F.col("budget_usd") > floor)
@@ -203,6 +216,7 @@ WHERE budget_usd > 100
 
 
 def run_filter_equals(spark: SparkSession, tables_dir: str, value: str = "USA") -> DataFrame:
+    """Films whose whole country cell equals a value (USA by default)."""
     m = TableSet(spark, tables_dir).movies
     return m.where(F.col("country") == F.lit(value)).select("imdb_title_id", "title", "country")
 
@@ -211,6 +225,7 @@ FILTER_EQUALS_SQL = "SELECT imdb_title_id, title, country FROM movies WHERE coun
 
 
 def run_filter_frequent_groups(spark: SparkSession, tables_dir: str, min_rows: int = 45) -> DataFrame:
+    """Films whose budget currency occurs in more than ``min_rows`` rows."""
     m = TableSet(spark, tables_dir).movies.select("imdb_title_id", "budget")
     with_cur = m.withColumn("currency", leading_token("budget"))
     return filter_frequent_groups(with_cur, "currency", min_rows).select("imdb_title_id", "budget", "currency")
@@ -225,6 +240,7 @@ WHERE currency IN (SELECT currency FROM m WHERE currency IS NOT NULL GROUP BY cu
 
 
 def run_align_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidate rows reshaped to the fixed scoring schema."""
     return align_to_schema(TableSet(spark, tables_dir).candidates, CANDIDATE_SCORING_SCHEMA)
 
 
@@ -325,6 +341,7 @@ def run_crew_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_blockbuster_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per credit, the gross-to-budget ratio and the blockbuster flag."""
     c = TableSet(spark, tables_dir).credits
     return with_hits(c).select("credit_seq", "ratio", "hit")
 

@@ -23,6 +23,7 @@ def _films(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
 
 
 def run_multi_hot_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per film, 22 zero-one genre columns over the fixed genre vocabulary."""
     films = _films(spark, tables_dir, "genre")
     return MultiHotFixed(inputCol="genre").transform(films).select("imdb_title_id", *GENRE_COLUMNS)
 
@@ -68,6 +69,7 @@ def _numeric_films(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_robust_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year, duration and rating centred on medians and divided by interquartile ranges."""
     films = _numeric_films(spark, tables_dir)
     model = RobustScaler(inputCols=["year", "duration", "avg_vote"]).fit(films)
     return model.transform(films).select("imdb_title_id", "year_scaled", "duration_scaled", "avg_vote_scaled")

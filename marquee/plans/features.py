@@ -94,6 +94,7 @@ def film_features(movies: DataFrame, credits: DataFrame, currencies: DataFrame,
 
 
 def run_film_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship training table: cast history, crew timelines, genres, season and money per film."""
     t = TableSet(spark, tables_dir)
     return film_features(t.movies, t.credits, t.currencies, t.price_index)
 
@@ -112,6 +113,7 @@ def cast_features(movies: DataFrame, credits: DataFrame) -> DataFrame:
 
 
 def run_cast_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credited titles with their cast features, attached to the catalogue films of that title."""
     t = TableSet(spark, tables_dir)
     return cast_features(t.movies, t.credits)
 

@@ -100,6 +100,7 @@ def run_score_saved_model(spark: SparkSession, tables_dir: str, model_dir: str |
 
 
 def run_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feature-table film, the served model's log10 residual (predicted minus actual)."""
     table = _features(spark, tables_dir)
     scored = R.fit_served(table).transform(table)
     return scored.select("imdb_title_id", F.col(LABEL).alias("label"), "budget", "prediction",
@@ -107,17 +108,20 @@ def run_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_what_if(spark: SparkSession, tables_dir: str, value: float = 3e9) -> DataFrame:
+    """Per film, predicted gross before and after forcing star power to an extreme value."""
     table = _features(spark, tables_dir)
     return R.what_if(R.fit_served(table), table.drop(LABEL), "star_power", value)
 
 
 def run_tree_importance(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Per model feature, its share of split gain and its number of splitting nodes."""
     table = _features(spark, tables_dir)
     model, path = train_and_save(spark, table, model_dir)
     return R.importance_table(model, path, spark)
 
 
 def run_permutation_importance(spark: SparkSession, tables_dir: str, repeats: int = 10) -> DataFrame:
+    """Per model feature, the mean and deviation of the R^2 drop when it is shuffled."""
     table = _features(spark, tables_dir)
     model = R.fit_served(table)
     return R.permutation_importance(model, R.upper_half(table), repeats)

@@ -26,6 +26,7 @@ def budget_indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_sort_and_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films numbered 0..n-1 in ascending dollar-budget order."""
     return budget_indexed(spark, tables_dir).select("pos", "imdb_title_id", "title", "budget_usd")
 
 
@@ -43,6 +44,7 @@ SORT_AND_INDEX_SQL = f"SELECT pos, imdb_title_id, title, budget_usd FROM ({_BUDG
 
 
 def run_position_slice(spark: SparkSession, tables_dir: str, start: int = 7000, length: int = 1000) -> DataFrame:
+    """A window of positions in the budget-ordered film list."""
     return O.position_slice(run_sort_and_index(spark, tables_dir), start, length)
 
 
@@ -50,6 +52,7 @@ POSITION_SLICE_SQL = f"SELECT * FROM ({SORT_AND_INDEX_SQL}) WHERE pos >= 7000 AN
 
 
 def run_split_halves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Budget-ordered films labelled lower or upper half."""
     idx = budget_indexed(spark, tables_dir)
     return idx.select("pos", "imdb_title_id", O.half_label(F.col("pos"), F.col("n")).alias("half"))
 
@@ -60,6 +63,7 @@ SELECT pos, imdb_title_id, CASE WHEN pos < n // 2 THEN 'lower' ELSE 'upper' END
 
 
 def run_contiguous_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Budget-ordered films cut into five contiguous folds."""
     idx = budget_indexed(spark, tables_dir)
     return idx.select("pos", "imdb_title_id", O.contiguous_fold(F.col("pos"), F.col("n")).alias("fold"))
 
@@ -73,6 +77,7 @@ FROM ({_BUDGET_INDEXED})
 
 
 def run_last_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title, the film that comes last in budget order."""
     idx = budget_indexed(spark, tables_dir)
     best = idx.groupBy("title").agg(F.max_by(F.struct("imdb_title_id", "pos", "budget_usd"), "pos").alias("b"))
     return best.select("title", "b.imdb_title_id", "b.pos", "b.budget_usd")
@@ -85,6 +90,7 @@ SELECT title, imdb_title_id, pos, budget_usd FROM (
 
 
 def run_time_series_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films assigned to five expanding-window folds in publication order."""
     rows = chronological_rows(TableSet(spark, tables_dir).movies)
     n = rows.agg(F.count(F.lit(1))).first()[0]
     pos, nn = F.col("pos"), F.lit(n)
@@ -108,6 +114,7 @@ FROM f
 
 
 def run_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k highest-grossing films with their rank."""
     films = distinct_films(TableSet(spark, tables_dir).movies.select("imdb_title_id", "title", "worlwide_gross_income"))
     g = films.select("imdb_title_id", "title", parse_gross("worlwide_gross_income").alias("gross"))
     order = [F.col("gross").desc(), F.col("imdb_title_id").asc()]

@@ -16,6 +16,7 @@ _FILMS = "(SELECT DISTINCT ON (imdb_title_id) * FROM movies)"
 
 
 def run_crew_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per film, films so far for its company, director and writer cells in release order."""
     films = distinct_films(TableSet(spark, tables_dir).movies.select(
         "imdb_title_id", "year", *CREW_ROLES.values()))
     return crew_running_count(films).select("imdb_title_id", "company_films", "director_films", "writer_films")
@@ -40,6 +41,7 @@ def _counted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_frequency_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per film, how many films share its company, director and writer cells."""
     return _counted(spark, tables_dir).select("imdb_title_id", "company_count", "director_count", "writer_count")
 
 
@@ -55,6 +57,7 @@ FROM {_FILMS}
 
 
 def run_frequency_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per film, popularity tiers of its director, company and writer counts."""
     return add_tiers(_counted(spark, tables_dir)).select(
         "imdb_title_id", "director_tier", "company_tier", "writer_tier")
 
@@ -68,6 +71,7 @@ FROM ({FREQUENCY_ENCODE_SQL})
 
 
 def run_group_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per film, its production company's total dollar budget."""
     t = TableSet(spark, tables_dir)
     films = distinct_films(t.movies.select("imdb_title_id", "production_company", "budget"))
     films = fx_convert(films, t.currencies)
@@ -93,6 +97,7 @@ def genre_tokens(films: DataFrame, col: str = "genre") -> DataFrame:
 
 
 def run_token_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct genre tokens with the number of films carrying each."""
     films = TableSet(spark, tables_dir).movies.select("imdb_title_id", "genre").where(F.col("genre").isNotNull())
     return genre_tokens(films).groupBy("token").agg(F.countDistinct("imdb_title_id").alias("films"))
 

@@ -27,6 +27,7 @@ def _unpivot(stats: DataFrame, cols: list[str], fields: dict[str, str]) -> DataF
 
 
 def run_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of missing values in each catalogue column."""
     m = TableSet(spark, tables_dir).movies
     stats = m.agg(*[F.avg(_missing(m, c).cast("double")).alias(f"{c}__null_share") for c in m.columns])
     return _unpivot(stats, m.columns, {"null_share": "double"})
@@ -42,6 +43,7 @@ def _non_missing_value(df: DataFrame, c: str) -> F.Column:
 
 
 def run_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count, column types and exact distinct counts of the catalogue."""
     m = TableSet(spark, tables_dir).movies
     types = dict(m.dtypes)
     stats = m.agg(F.count(F.lit(1)).alias("_rows"),
@@ -97,6 +99,7 @@ def histogram(values: DataFrame, col: str = "x", bins: int = 10) -> DataFrame:
 
 
 def run_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Ten equal-width bins of log10 worldwide gross with their counts."""
     return histogram(log_gross_values(spark, tables_dir), "x", bins)
 
 
@@ -135,6 +138,7 @@ def density_curve(values: DataFrame, col: str = "x", points: int = 200) -> DataF
 
 
 def run_density_curve(spark: SparkSession, tables_dir: str, points: int = 200) -> DataFrame:
+    """Gaussian kernel density of log10 worldwide gross on a 200-point grid."""
     return density_curve(log_gross_values(spark, tables_dir), "x", points)
 
 

@@ -25,6 +25,7 @@ _ROLE = ("CASE n.kind WHEN 'actor' THEN f.actors WHEN 'director' THEN f.director
 
 
 def run_name_history_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per searched name, every film whose cast, crew or company cell names it (exact items)."""
     t = TableSet(spark, tables_dir)
     films = distinct_films(t.movies.select("imdb_title_id", "title", "year", "actors", "director", "writer",
                                            "production_company"))
@@ -41,6 +42,7 @@ ON CASE WHEN n.kind = 'company' THEN f.production_company = n.name
 
 
 def run_filter_contains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per searched name read as a regular expression, every film whose role cell matches it."""
     t = TableSet(spark, tables_dir)
     films = distinct_films(t.movies.select("imdb_title_id", "actors", "director", "writer", "production_company"))
     return pattern_matches(searched_names(t.lookups), films)
@@ -91,6 +93,7 @@ def catalog_records(features: DataFrame, start: int = 7000, length: int = 1000)
 
 
 def run_movie_catalog(spark: SparkSession, tables_dir: str, start: int = 7000, length: int = 1000) -> DataFrame:
+    """The served catalogue: a slice of the budget-ordered feature table, one record per title."""
     t = TableSet(spark, tables_dir)
     return catalog_records(film_features(t.movies, t.credits, t.currencies, t.price_index), start, length)
 

@@ -34,6 +34,7 @@ def genre_year_summary(movies: DataFrame, price_index: DataFrame) -> DataFrame:
 
 
 def run_genre_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per genre and year, film counts and total and mean inflation-adjusted gross."""
     t = TableSet(spark, tables_dir)
     return genre_year_summary(t.movies, t.price_index)
 
@@ -62,6 +63,7 @@ def actor_career_summary(credits: DataFrame) -> DataFrame:
 
 
 def run_actor_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per actor, credits, first and last year, blockbusters and gross totals."""
     return actor_career_summary(TableSet(spark, tables_dir).credits)
 
 
