@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.lookup import join_lookup, require_unique
+from marquee.operators.lookup import join_lookup
 
 CAP_YEAR = 2018
 
@@ -18,11 +18,18 @@ def inflation_adjust(df: DataFrame, price_index: DataFrame, columns: dict[str, s
     ``target_year`` defaults to the latest year of the index.  A null value or
     year, or a base year missing from the index, gives null.
     """
-    n_years = require_unique(price_index, "year", "price index")
+    # One small job validates the index and finds its size, latest year and that year's level.
+    per_year = price_index.groupBy("year").agg(F.count(F.lit(1)).alias("_n"), F.max("cpi").alias("_cpi"))
+    stats = per_year.agg(F.sum("_n").alias("rows"), F.max("_n").alias("dup"), F.max_by("year", "_n").alias("dup_year"),
+                         F.max("year").alias("last"), F.max_by("_cpi", "year").alias("last_cpi")).first()
+    if stats["dup"] is not None and stats["dup"] > 1:
+        raise ValueError(f"price index: year {stats['dup_year']!r} appears more than once")
+    n_years = int(stats["rows"] or 0)
     if target_year is None:
-        target_year = price_index.agg(F.max("year")).first()[0]
-    target = price_index.where(F.col("year") == target_year).select("cpi").first()
-    target_cpi = None if target is None else target[0]
+        target_year, target_cpi = stats["last"], stats["last_cpi"]
+    else:
+        found = price_index.where(F.col("year") == target_year).select("cpi").first()
+        target_cpi = None if found is None else found[0]
     idx = price_index.select(F.col("year").alias("_pi_year"), F.col("cpi").alias("_pi_cpi"))
     # least() skips nulls, so an unknown year is kept null explicitly.
     base = df.withColumn("_pi_base", F.when(F.col(year_col).isNotNull(), F.least(F.col(year_col), F.lit(cap_year))))
