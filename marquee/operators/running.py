@@ -13,8 +13,12 @@ core.  This operator instead computes a *segmented scan*:
    executor is lost and a stage re-runs with newly sampled bounds.
 4. Aggregate per ``(key, chunk)`` (count, totals, last value) and carry them
    forward along each key's chunks.  Only the first key of a chunk can continue
-   from earlier chunks, so the carry table has at most one row per chunk and is
-   broadcast back with a proven size bound.
+   from earlier chunks, so the carry table has at most one row per chunk; it is
+   broadcast back when that bound is within the broadcast row limit, else joined
+   by a shuffle.
+
+The number of chunks is at least the input's partition count, so it grows with
+the data, and at least the configured shuffle parallelism.
 """
 
 from __future__ import annotations
@@ -26,8 +30,12 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.lookup import join_lookup
 from marquee.session import ensure_checkpoint_dir, shuffle_partitions
 
+# Upper bound on range chunks, which also bounds the carry table.
+MAX_CHUNKS = 100_000
+
 
 @dataclass(frozen=True)
 class Lag:
@@ -53,7 +61,9 @@ def running_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     lags = lags or {}
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n_chunks = chunks or shuffle_partitions(spark)
+    # Chunks grow with the input (its partition count follows its size) and never
+    # fall below the cluster's shuffle parallelism.
+    n_chunks = chunks or min(MAX_CHUNKS, max(shuffle_partitions(spark), df.rdd.getNumPartitions()))
     keys = list(keys)
 
     key_null = F.lit(False)
@@ -93,7 +103,7 @@ def running_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     carry = (per_chunk.withColumns(carry_cols).where("_rs_has_prev")
              .select(*keys, "_rs_chunk", *carry_cols.keys()))
     # At most one key per chunk continues from an earlier chunk: <= n_chunks rows.
-    out = local.join(F.broadcast(carry), [*keys, "_rs_chunk"], "left")
+    out = join_lookup(local, carry, [*keys, "_rs_chunk"], "left", rows=n_chunks)
 
     has_prev = F.coalesce(F.col("_rs_has_prev"), F.lit(False))
     result_cols = {}
