@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,9 +119,9 @@ FROM b CROSS JOIN s LEFT JOIN c USING (bin)
 def density_curve(values: DataFrame, col: str = "x", points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points with Scott's bandwidth sigma * n^(-1/5).
 
-    Each value emits its contribution to every grid point through a generated
-    array (no join), and a partial aggregate sums them per grid point, so the
-    shuffle carries at most ``points`` rows per task.
+    Each value becomes a vector of its contributions to every grid point (no
+    join, no row per grid point), and Spark ML's summarizer adds the vectors up
+    inside each task before the single merge.
     """
     n, sd, lo, hi = values.agg(F.count(col), F.stddev_samp(col), F.min(col), F.max(col)).first()
     spark = values.sparkSession
@@ -130,11 +132,12 @@ def density_curve(values: DataFrame, col: str = "x", points: int = 200) -> DataF
     step = (stop - start) / (points - 1)
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
     grid = F.sequence(F.lit(0), F.lit(points - 1))
-    contrib = values.select(F.posexplode(F.transform(
-        grid, lambda k: F.exp(-F.pow((F.lit(start) + k * F.lit(step) - F.col(col)) / F.lit(h), 2) / 2))).alias("k", "c"))
-    sums = contrib.groupBy("k").agg(F.sum("c").alias("s"))
-    return sums.select(F.col("k").cast("int").alias("k"), (F.lit(start) + F.col("k") * F.lit(step)).alias("grid"),
-                       (F.col("s") * F.lit(norm)).alias("density"))
+    contrib = F.transform(grid, lambda k: F.exp(-F.pow((F.lit(start) + k * F.lit(step) - F.col(col)) / F.lit(h), 2) / 2))
+    vectors = values.where(F.col(col).isNotNull()).select(array_to_vector(contrib).alias("v"))
+    total = vectors.select(Summarizer.sum(F.col("v")).alias("s")).select(vector_to_array("s").alias("s"))
+    return total.select(F.posexplode("s").alias("k", "s")).select(
+        F.col("k").cast("int").alias("k"), (F.lit(start) + F.col("k") * F.lit(step)).alias("grid"),
+        (F.col("s") * F.lit(norm)).alias("density"))
 
 
 def run_density_curve(spark: SparkSession, tables_dir: str, points: int = 200) -> DataFrame:
