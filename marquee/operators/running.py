@@ -17,8 +17,8 @@ core.  This operator instead computes a *segmented scan*:
    broadcast back when that bound is within the broadcast row limit, else joined
    by a shuffle.
 
-The number of chunks is at least the input's partition count, so it grows with
-the data, and at least the configured shuffle parallelism.
+The number of chunks is the session's shuffle parallelism unless given; a hot
+key's history is split into roughly (its rows / rows per chunk) pieces.
 """
 
 from __future__ import annotations
@@ -61,9 +61,9 @@ def running_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     lags = lags or {}
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    # Chunks grow with the input (its partition count follows its size) and never
-    # fall below the cluster's shuffle parallelism.
-    n_chunks = chunks or min(MAX_CHUNKS, max(shuffle_partitions(spark), df.rdd.getNumPartitions()))
+    # The session's shuffle parallelism, which a cluster sizes to its data (asking
+    # the input for its partition count would make adaptive execution run its shuffles).
+    n_chunks = min(MAX_CHUNKS, chunks or shuffle_partitions(spark))
     keys = list(keys)
 
     key_null = F.lit(False)
