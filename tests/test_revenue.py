@@ -64,3 +64,14 @@ def test_what_if_keeps_rows_and_positivity(fitted):
     out = R.what_if(model, table.drop(LABEL)).collect()
     assert len(out) == table.count()
     assert all(r["predicted_before"] > 0 and r["predicted_after"] > 0 for r in out)
+
+
+def test_cross_validated_error_beats_the_mean(spark, fitted):
+    table, _, _ = fitted
+    errors = R.fold_errors(table)
+    folded = R.with_fold_column(table)
+    baseline = []
+    for i in range(5):
+        mean = folded.where(F.col("fold") != i).agg(F.avg(LABEL)).first()[0]
+        baseline.append(folded.where(F.col("fold") == i).agg(F.avg(F.abs(F.col(LABEL) - F.lit(mean)))).first()[0])
+    assert sum(errors) / 5 < sum(baseline) / 5
