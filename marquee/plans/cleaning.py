@@ -31,15 +31,31 @@ def model_rows(movies: DataFrame) -> DataFrame:
     return movies.select(*MODEL_COLUMNS).na.drop("any", subset=MODEL_COLUMNS)
 
 
-def clean_movie_rows(movies: DataFrame, currencies: DataFrame) -> DataFrame:
-    """Typed catalogue rows: dollar budget, bigint gross and its log10, int year and duration, a date."""
+def require_parsed(df: DataFrame, pairs: dict[str, str]) -> None:
+    """Fail when a non-null raw value (key) produced a null parsed value (value); one aggregate job."""
+    bad = df.agg(*[F.sum((F.col(raw).isNotNull() & F.col(out).isNull()).cast("int")).alias(raw)
+                   for raw, out in pairs.items()]).first()
+    failed = {raw: bad[raw] for raw in pairs if bad[raw]}
+    if failed:
+        raise ValueError(f"values that do not parse, per column: {failed}")
+
+
+def clean_movie_rows(movies: DataFrame, currencies: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed catalogue rows: dollar budget, bigint gross and its log10, int year and duration, a date.
+
+    Text that does not parse becomes null; with ``strict=True`` the job fails instead.
+    """
     rows = fx_convert(model_rows(movies), currencies, "budget", "budget_usd")
     typed = rows.withColumns({
+        "_raw_year": F.col("year"), "_raw_duration": F.col("duration"), "_raw_date": F.col("date_published"),
         "year": P.parse_int("year"),
         "duration": P.parse_int("duration"),
         "date_published": P.parse_date("date_published"),
         "gross": P.parse_gross("worlwide_gross_income"),
     }).withColumn("log_gross", P.log10_positive("gross"))
+    if strict:
+        require_parsed(typed, {"_raw_year": "year", "_raw_duration": "duration", "_raw_date": "date_published",
+                               "worlwide_gross_income": "gross", "budget": "budget_usd"})
     return typed.select("imdb_title_id", "title", "year", "date_published", "genre", "duration",
                         "country", "director", "writer", "production_company", "actors",
                         "budget_usd", "gross", "log_gross")

@@ -35,3 +35,17 @@ def test_inflation_caps_the_base_year(spark):
                                "id int, year int, v double")
     got = {r["id"]: r["v_adj"] for r in inflation_adjust(df, index, {"v": "v_adj"}).collect()}
     assert got == {1: 250.0, 2: 125.0, 3: None, 4: None}
+
+
+def test_strict_cleaning_fails_on_unparsable_text(spark, rates):
+    from marquee.plans.cleaning import clean_movie_rows
+    from marquee.sources.catalog import MODEL_COLUMNS
+    good = ["tt1", "A", "2000", "2000-01-02", "Drama", "90", "US", "D", "W", "C", "X, Y", "$ 10", "$ 20"]
+    bad = ["tt2", "B", "2000", "2000-01-02", "Drama", "95.0", "US", "D", "W", "C", "X, Y", "$1000", "$ 20"]
+    df = spark.createDataFrame([good, bad], ", ".join(f"{c} string" for c in MODEL_COLUMNS))
+    lenient = {r["imdb_title_id"]: r for r in clean_movie_rows(df, rates).collect()}
+    assert lenient["tt2"]["duration"] is None and lenient["tt2"]["budget_usd"] is None
+    assert lenient["tt1"]["budget_usd"] == 10
+    with pytest.raises(ValueError):
+        clean_movie_rows(df, rates, strict=True)
+    assert clean_movie_rows(df.where("imdb_title_id = 'tt1'"), rates, strict=True).count() == 1
