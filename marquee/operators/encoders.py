@@ -240,8 +240,6 @@ class _TableModelReader(MLReader):
         return instance
 
 
-
-
 class FrequencyCounter(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """Learns, per input column, how many training rows hold each whole value.
 
