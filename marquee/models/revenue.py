@@ -208,5 +208,3 @@ def what_if(model: PipelineModel, table: DataFrame, column: str = "star_power",
     return scored.groupBy("imdb_title_id").agg(
         F.max(F.when(F.col("_s") == 0, F.col("g"))).alias("predicted_before"),
         F.max(F.when(F.col("_s") == 1, F.col("g"))).alias("predicted_after"))
-
-

@@ -109,4 +109,3 @@ SELECT token, count(DISTINCT imdb_title_id) AS films FROM (
     SELECT imdb_title_id, {_GENRE_ITEM} AS item FROM movies WHERE genre IS NOT NULL))
 WHERE token <> '' AND token <> 'NA' GROUP BY token
 """
-
