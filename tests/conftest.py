@@ -29,7 +29,7 @@ def sf_medium(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (SparkSession.builder.master("local[4]").appName("marquee-tests")
+    builder = (SparkSession.builder.master("local[*]").appName("marquee-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
