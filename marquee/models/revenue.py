@@ -77,6 +77,8 @@ def mae_r2(pred: DataFrame, label: str = LABEL, prediction: str = "prediction")
 def with_fold_column(table: DataFrame, k: int = 5, pos: str = "pos", fold: str = "fold") -> DataFrame:
     """Contiguous folds over a table that already carries 0-based positions ``pos``."""
     n = table.agg(F.count(F.lit(1))).first()[0]
+    if n < k:
+        raise ValueError(f"{n} rows cannot be cut into {k} folds")
     return table.withColumn(fold, contiguous_fold(F.col(pos), F.lit(n), k))
 
 
