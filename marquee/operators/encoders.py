@@ -319,3 +319,19 @@ class _CounterReader(MLReader):
         instance.tables = [spark.read.parquet(f"{path}/data/{i}")
                            for i in range(len(instance.getOrDefault(instance.inputCols)))]
         return instance
+
+
+def sparse_multi_hot(df: DataFrame, input_col: str, output_col: str, sep: str = ",", min_df: float = 1.0,
+                     vocab_size: int = 1 << 18):
+    """Fit a binary ``CountVectorizer`` on the distinct trimmed items of a list column.
+
+    For wide vocabularies (director or cast names) a dense array per row would be
+    mostly zeros; the fitted model emits a sparse 0/1 vector instead, indexed by
+    item frequency.  Returns ``(fitted model, transformed DataFrame)``.
+    """
+    from pyspark.ml.feature import CountVectorizer
+    tokens_col = f"_{output_col}_tokens"
+    with_tokens = df.withColumn(tokens_col, F.coalesce(token_array(input_col, sep), F.array().cast("array<string>")))
+    model = CountVectorizer(inputCol=tokens_col, outputCol=output_col, binary=True, minDF=min_df,
+                            vocabSize=vocab_size).fit(with_tokens)
+    return model, model.transform(with_tokens).drop(tokens_col)

@@ -60,3 +60,14 @@ def test_fitted_tiers_and_counts_round_trip(spark, tmp_path):
     counts = {r[0]: r[1] for r in FrequencyCounterModel.load(str(tmp_path / "cnt")).transform(every).collect()}
     assert counts == {"S1": 3.0, "S2": 1.0, "S3": 0.0, None: 0.0}
     assert F is not None
+
+
+def test_sparse_multi_hot_marks_each_distinct_item(spark):
+    from marquee.operators.encoders import sparse_multi_hot
+    df = spark.createDataFrame([(1, "Al, Bo"), (2, "Bo, Bo"), (3, None), (4, "NA, Cy")], "id int, director string")
+    model, out = sparse_multi_hot(df, "director", "director_vec")
+    vocab = model.vocabulary
+    assert sorted(vocab) == ["Al", "Bo", "Cy"]
+    rows = {r["id"]: r["director_vec"] for r in out.collect()}
+    assert {vocab[i] for i in rows[1].indices} == {"Al", "Bo"} and rows[2].values.tolist() == [1.0]
+    assert rows[3].numNonzeros() == 0 and {vocab[i] for i in rows[4].indices} == {"Cy"}
