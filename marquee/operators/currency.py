@@ -26,17 +26,22 @@ def split_money(df: DataFrame, col: str = "budget", currency: str = "currency",
 
 
 def fx_convert(df: DataFrame, currencies: DataFrame, col: str = "budget",
-               out: str = "budget_usd", keep_parts: bool = False) -> DataFrame:
+               out: str = "budget_usd", keep_parts: bool = False, on_unknown: str = "zero") -> DataFrame:
     """Convert raw money text to whole US dollars.
 
-    ``out`` = rate x amount in double precision, truncated toward zero; a token
-    with no rate (or a null rate) gives 0; unparsable text gives null.
+    ``out`` = rate x amount in double precision, truncated toward zero; unparsable
+    text gives null.  A token with no rate (or a null rate) gives 0 by default;
+    ``on_unknown="keep"`` keeps the amount and ``on_unknown="null"`` gives null.
     """
+    if on_unknown not in ("zero", "keep", "null"):
+        raise ValueError(f"unknown on_unknown {on_unknown!r}")
+    unknown = {"zero": F.lit(0).cast("bigint"), "keep": F.col("_fx_amt"),
+               "null": F.lit(None).cast("bigint")}[on_unknown]
     rates, n_rates = rates_table(currencies)
     parted = df.withColumns({"_fx_cur": money_currency(col), "_fx_amt": money_amount(col)})
     joined = join_lookup(parted, rates, parted["_fx_cur"] == rates["_fx_token"], "left", rows=n_rates)
     value = (F.when(F.col("_fx_amt").isNull(), F.lit(None).cast("bigint"))
-             .when(F.col("_fx_rate").isNull(), F.lit(0).cast("bigint"))
+             .when(F.col("_fx_rate").isNull(), unknown)
              .otherwise((F.col("_fx_rate") * F.col("_fx_amt").cast("double")).cast("bigint")))
     result = joined.withColumn(out, value)
     if keep_parts:

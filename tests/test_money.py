@@ -49,3 +49,10 @@ def test_strict_cleaning_fails_on_unparsable_text(spark, rates):
     with pytest.raises(ValueError):
         clean_movie_rows(df, rates, strict=True)
     assert clean_movie_rows(df.where("imdb_title_id = 'tt1'"), rates, strict=True).count() == 1
+
+
+def test_unknown_currency_policies(spark, rates):
+    df = spark.createDataFrame([(1, "XXX 500"), (2, "EUR 4")], "id int, budget string")
+    for policy, expected in (("zero", 0), ("keep", 500), ("null", None)):
+        got = {r["id"]: r["budget_usd"] for r in fx_convert(df, rates, on_unknown=policy).collect()}
+        assert got == {1: expected, 2: 5}
