@@ -40,3 +40,13 @@ def test_hits_and_star_power(credits):
     assert [r["known"] for r in al] == [1, 1, 1, 1]
     feats = {r["title"]: r for r in title_cast_features(credits).collect()}
     assert feats["D"]["actor3_films"] is None and feats["A"]["star_power"] == 0.0
+
+
+def test_a_later_credit_never_changes_earlier_values(spark, credits):
+    cols = ["films_so_far", "hits_so_far", "prior_hits", "prev_income"]
+    before = {r["credit_seq"]: tuple(r[c] for c in cols) for r in actor_careers(credits).collect()}
+    # A made-up later blockbuster for an existing actor.
+    extra = spark.createDataFrame([(100, "Al", "E", 2010, 2e8, 9e8, 0.0)], credits.schema)
+    after = {r["credit_seq"]: tuple(r[c] for c in cols) for r in actor_careers(credits.unionByName(extra)).collect()}
+    assert {s: after[s] for s in before} == before
+    assert after[100][0] == 5 and after[100][2] == 2 and after[100][3] == 299 * M
