@@ -71,9 +71,9 @@ def running_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         key_null = key_null | F.col(k).isNull()
     cols = {f"_rs_v_{name}": expr for name, expr in sums.items()}
     cols.update({f"_rs_l_{name}": lag.value for name, lag in lags.items()})
-    staged = df.withColumns(cols) if cols else df
-    null_keys = staged.where(key_null)
-    staged = staged.where(~key_null)
+    # Rows with a null key go through the same scan (as one more group) and get
+    # null statistics at the end, so the input is not read a second time.
+    staged = (df.withColumns(cols) if cols else df).withColumn("_rs_null_key", key_null)
 
     # Range bounds are sampled in one pass and the rows shuffled in another; keep
     # the input for both rather than computing it twice.
@@ -118,9 +118,5 @@ def running_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         result_cols[name] = (F.when(F.col("_rs_n") > 1, F.col(f"_rs_p_{name}"))
                              .when(has_prev, F.col(f"_rs_ce_{name}"))
                              .otherwise(default))
-    out = out.withColumns(result_cols)
-    helper = [c for c in out.columns if c.startswith("_rs_")]
-    out = out.drop(*helper)
-    null_fill = {c: F.lit(None).cast(out.schema[c].dataType) for c in result_cols}
-    nulls = null_keys.withColumns(null_fill).drop(*[c for c in null_keys.columns if c.startswith("_rs_")])
-    return out.unionByName(nulls.select(*out.columns))
+    out = out.withColumns({name: F.when(~F.col("_rs_null_key"), expr) for name, expr in result_cols.items()})
+    return out.drop(*[c for c in out.columns if c.startswith("_rs_")])
