@@ -122,6 +122,20 @@ def decode_blocks(data: bytes, starts: np.ndarray, length: int) -> np.ndarray:
     return rows.reshape(-1)[:length]
 
 
+def pack_values(values: np.ndarray) -> bytes:
+    """One byte string of all blocks of ``values``, for ``unpack_values``: their number, block sizes and blocks."""
+    blocks = encode_blocks(values.astype(np.uint64))
+    return len(values).to_bytes(8, "little") + np.array([len(b) for b in blocks], dtype="<u4").tobytes() + b"".join(blocks)
+
+
+def unpack_values(data: bytes) -> np.ndarray:
+    """The values that ``pack_values`` packed."""
+    length = int.from_bytes(data[:8], "little")
+    blocks = -(-length // BLOCK)
+    sizes = np.frombuffer(data, "<u4", blocks, 8).astype(np.int64)
+    return decode_blocks(data, 8 + 4 * blocks + np.cumsum(sizes) - sizes, length)
+
+
 class _FileWriter:
     """Collects the columns of one file and hands out its bytes a frame at a time."""
 
