@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from marquee.llm import spans
 from marquee.llm.pieces import load_tokenizer
-from marquee.plans.output import fresh_output_path, write_and_read
+from marquee.llm.token_files import pack_values, unpack_values
+from marquee.plans.output import fresh_output_path
 from marquee.session import shuffle_partitions
 
-SLICE_BYTES = 8 << 20
 CONTEXT_TOKENS = 2048
 
 
@@ -36,7 +36,7 @@ def _frequencies(content, buckets: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(content.value)
         for batch in batches:
-            for texts in spans.text_slices(batch.column("body"), SLICE_BYTES):
+            for texts in spans.text_slices(batch.column("body")):
                 cut = tokenizer.cut(texts)
                 plain = cut.special < 0
                 starts, ends, rows = cut.starts[plain], cut.ends[plain], cut.rows[plain]
@@ -55,10 +55,11 @@ def _frequencies(content, buckets: int):
                     _lists(pa.array(np.diff(texts.offsets), pa.int64()), [len(texts)]),
                     _lists(pa.array(np.bincount(cut.rows[~plain], minlength=len(texts)), pa.int64()), [len(texts)]),
                     _lists(pa.array(by_row, pa.int32()), [len(texts)]),
-                    _lists(pa.array(uses % max(len(found), 1), pa.int32()), [len(uses)]),
-                    _lists(pa.array(times, pa.int32()), [len(uses)]),
+                    # Documents use pieces in ascending order, so all numbers are small and pack well.
+                    pa.array([pack_values(np.diff(uses, prepend=0))], pa.binary()),
+                    pa.array([pack_values(times)], pa.binary()),
                     _lists(_lists(strings, np.bincount(bucket, minlength=buckets)), [buckets])],
-                    names=["ids", "n_bytes", "special", "distinct", "piece", "times", "buckets"])
+                    names=["ids", "n_bytes", "special", "distinct", "uses", "times", "buckets"])
 
     return count
 
@@ -92,7 +93,9 @@ def _sum_slice(frequencies: pa.Table, tokens: pa.Table) -> pa.Table:
     get = lambda name: frequencies.column(name).combine_chunks().flatten()
     per_piece = tokens.sort_by("bucket").column("tokens").combine_chunks().flatten().to_numpy()
     distinct = get("distinct").to_numpy()
-    used = np.concatenate([[0], np.cumsum(per_piece[get("piece").to_numpy()].astype(np.int64) * get("times").to_numpy())])
+    unpack = lambda name: unpack_values(frequencies.column(name)[0].as_py()).astype(np.int64)
+    piece = np.cumsum(unpack("uses")) % max(len(per_piece), 1)
+    used = np.concatenate([[0], np.cumsum(per_piece[piece] * unpack("times"))])
     ends = np.cumsum(distinct)
     return pa.table({"id": get("ids"), "n_bytes": get("n_bytes"),
                      "n_tokens": pa.array(used[ends] - used[ends - distinct] + get("special").to_numpy())})
@@ -109,9 +112,11 @@ def count_tokens(documents: DataFrame, tokenizer: str, id_column: str = "doc_id"
     rows = documents.select(F.col(id_column).alias("id"), F.col(text).alias("body"))
     id_type = rows.schema["id"].dataType.simpleString()
     slices = rows.mapInArrow(_frequencies(content, buckets), (
-        f"ids array<{id_type}>, n_bytes array<bigint>, special array<bigint>, distinct array<int>, piece array<int>, "
-        "times array<int>, buckets array<array<binary>>")).withColumn("slice", F.monotonically_increasing_id())
-    slices = write_and_read(slices, fresh_output_path(spark, "piece_frequencies"))
+        f"ids array<{id_type}>, n_bytes array<bigint>, special array<bigint>, distinct array<int>, uses binary, "
+        "times binary, buckets array<array<binary>>")).withColumn("slice", F.monotonically_increasing_id())
+    stored = fresh_output_path(spark, "piece_frequencies")
+    slices.write.option("compression", "zstd").parquet(stored)
+    slices = spark.read.parquet(stored)
     tokens = (slices.select("slice", F.posexplode("buckets").alias("bucket", "pieces")).groupBy("bucket")
               .applyInArrow(_encode_bucket(content), "slice bigint, bucket int, tokens array<int>"))
     return (slices.drop("buckets").groupBy("slice").cogroup(tokens.groupBy("slice"))
