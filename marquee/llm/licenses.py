@@ -136,13 +136,15 @@ def find_notices(text: str) -> Iterator[tuple]:
             continue
         # The notice begins with a line or sentence shortly before the cue, or with the cue itself.
         low = max(after, cue.start() - CUE_WITHIN)
+        best = None
         for opening in _OPENING.finditer(text[low:cue.start()] if low else "\n" + text[:cue.start()]):
             begin = low + opening.end() - (low == 0)
             found = identify(_opening(text[begin:begin + 16 * _LONGEST], _LONGEST))
-            if found:
-                yield begin, *found
-                after = begin + len(found[-1])
-                break
+            if found and (best is None or len(found[3]) + len(found[4]) < len(best[4]) + len(best[5])):
+                best = begin, *found
+        if best:
+            yield best
+            after = best[0] + len(best[-1])
 
 
 def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
