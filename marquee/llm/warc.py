@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.components import join_facts
+from marquee.operators.lookup import join_lookup
 from marquee.plans.output import fresh_output_path
 from marquee.session import ensure_checkpoint_dir
 
@@ -48,9 +48,10 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url:
     rows = pages.select(F.col(id_column).cast("string").alias("id"), F.col(id_column).alias("order"),
                         F.col(url).cast("string").alias("url"), payload.alias("payload")).withColumn(
         "digest", sha1_base32(F.col("payload").cast("binary"))).withColumn("size", F.octet_length("payload"))
-    firsts = (rows.groupBy("digest").agg(F.min("order").alias("first"), F.count(F.lit(1)).alias("pages"))
-              .select("digest", F.col("first").cast("string").alias("first"), "pages").checkpoint())
-    rows = join_facts(rows, firsts, "digest", "pages")
+    # Only payloads that repeat have anything to refer to; as long as they are few, no page moves.
+    firsts = (rows.groupBy("digest").agg(F.min("order").alias("first"), F.count(F.lit(1)).alias("pages")).where("pages > 1")
+              .select("digest", F.col("first").cast("string").alias("first")).checkpoint())
+    rows = join_lookup(rows, firsts, "digest")
     revisit = F.coalesce((F.col("size") >= revisit_from_bytes) & ~F.col("first").eqNullSafe(F.col("id")) & F.isnotnull("first"),
                          F.lit(False))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -93,8 +94,8 @@ def _candidates(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     places = (pieces.select("file", "split", "turn", size.alias("size"), after.alias("after"))
               .withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0)))
               .join(splits, ["file", "split"]).withColumn("start", F.col("base") + F.col("within")))
-    # What precedes the first magic line of a file is no candidate.
-    placed = places.where("start > 0").select(
+    # What precedes the first magic line of a file gets an offset below 0, which no chain reaches.
+    placed = places.select(
         "turn", "file", (F.col("start") - len(MAGIC)).alias("at"), (F.col("start") + F.col("after")).alias("next"),
         (F.col("start") + F.col("size") - len(MAGIC)).alias("until")).checkpoint()
     return placed, pieces.select("turn", "body")
@@ -124,7 +125,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     header."""
     placed, bodies = _candidates(spark, path)
     on_chain = placed.join(chained(placed), ["file", "at"]).checkpoint()
-    simple = on_chain.where("until = next").select("turn").join(bodies, "turn").select("body")
+    # Nearly all candidates are whole records: those that are not are looked up, and the bodies stay where they are.
+    others = placed.join(on_chain.where("until = next").select("turn"), "turn", "left_anti").select("turn")
+    simple = join_lookup(bodies, others.checkpoint(), "turn", "left_anti").select("body")
     # Records whose payload holds a magic line are put together from several candidates.
     broken = on_chain.where("until != next and next is not null")
     stretches = F.sequence(F.floor(F.col("at") / STRETCH), F.floor(F.col("next") / STRETCH))
@@ -132,7 +135,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     parts = (broken.select("file", F.col("at").alias("record"), "next", F.explode(stretches).alias("stretch"))
              .join(inner.drop("next"), ["file", "stretch"]).where("at > record and at < next").select("file", "record", "at", "turn")
              .union(broken.select("file", F.col("at").alias("record"), "at", "turn")))
-    joined = (parts.join(bodies, "turn").groupBy("file", "record")
+    joined = (join_lookup(bodies, parts.checkpoint(), "turn", "inner").groupBy("file", "record")
               .agg(F.array_sort(F.collect_list(F.struct("at", "body"))).alias("parts"))
               .select(F.array_join("parts.body", MAGIC).alias("body")))
     head = F.substring_index("body", END, 1)
