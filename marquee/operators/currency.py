@@ -42,7 +42,7 @@ def fx_convert(df: DataFrame, currencies: DataFrame, col: str = "budget",
     joined = join_lookup(parted, rates, parted["_fx_cur"] == rates["_fx_token"], "left", rows=n_rates)
     value = (F.when(F.col("_fx_amt").isNull(), F.lit(None).cast("bigint"))
              .when(F.col("_fx_rate").isNull(), unknown)
-             .otherwise((F.col("_fx_rate") * F.col("_fx_amt").cast("double")).cast("bigint")))
+             .otherwise((F.col("_fx_rate") * F.col("_fx_amt").cast("double")).try_cast("bigint")))
     result = joined.withColumn(out, value)
     if keep_parts:
         result = result.withColumnsRenamed({"_fx_cur": "currency", "_fx_amt": "amount"})

@@ -163,9 +163,9 @@ SELECT_COLUMNS_SQL = ("SELECT imdb_title_id, title, year, date_published, genre,
 
 
 def run_drop_rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The model matrix of the feature table: descriptors dropped, the label renamed ``label``."""
+    """The model matrix of the feature table: descriptors and position dropped, the label renamed ``label``."""
     table = run_film_features(spark, tables_dir)
-    return drop_rename_columns(table, DESCRIPTOR_COLUMNS, {LABEL: "label"})
+    return drop_rename_columns(table, [*DESCRIPTOR_COLUMNS, "pos"], {LABEL: "label"})
 
 
 def run_attach_right(spark: SparkSession, tables_dir: str) -> DataFrame:

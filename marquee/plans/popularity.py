@@ -90,19 +90,19 @@ FROM (SELECT f.imdb_title_id, f.production_company, {Q.fx_usd('f.budget', 'c.val
 """
 
 
-def genre_tokens(films: DataFrame, col: str = "genre") -> DataFrame:
+def genre_tokens(films: DataFrame, col: str = "genre", sep: str = ",") -> DataFrame:
     """``(imdb_title_id, token)`` per distinct trimmed non-empty genre item other than NA."""
-    tokens = films.select("imdb_title_id", F.explode(split_tokens(col, ",")).alias("token"))
+    tokens = films.select("imdb_title_id", F.explode(split_tokens(col, sep)).alias("token"))
     return tokens.where((F.col("token") != "") & (F.col("token") != "NA")).distinct()
 
 
 def run_token_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct genre tokens with the number of films carrying each."""
     films = TableSet(spark, tables_dir).movies.select("imdb_title_id", "genre").where(F.col("genre").isNotNull())
-    return genre_tokens(films).groupBy("token").agg(F.countDistinct("imdb_title_id").alias("films"))
+    return genre_tokens(films, sep=", ").groupBy("token").agg(F.countDistinct("imdb_title_id").alias("films"))
 
 
-_GENRE_ITEM = "unnest(string_split(genre, ','))"
+_GENRE_ITEM = "unnest(string_split(genre, ', '))"
 TOKEN_VOCABULARY_SQL = f"""
 SELECT token, count(DISTINCT imdb_title_id) AS films FROM (
   SELECT imdb_title_id, {Q.strip('item')} AS token FROM (

@@ -111,17 +111,26 @@ JSON_FIELDS = ["imdb_title_id", "actors", "country", "budget", "worlwide_gross_i
                "avg_vote", "production_company", "director"]
 
 
-def json_records(movies: DataFrame) -> DataFrame:
-    """``(title, record)``: one JSON object per title from its film with the greatest id; nulls kept as null."""
+def title_records(movies: DataFrame) -> DataFrame:
+    """``(title, record)``: the attributes of each title's film with the greatest id, as a struct."""
     films = distinct_films(movies.select("title", *JSON_FIELDS))
     rec = F.struct(*[nan_to_null(c).alias(c) if c == "avg_vote" else F.col(c) for c in JSON_FIELDS])
-    best = films.groupBy("title").agg(F.max_by(rec, "imdb_title_id").alias("r"))
-    return best.select("title", F.to_json("r", {"ignoreNullFields": "false"}).alias("record"))
+    best = films.groupBy("title").agg(F.max_by(rec, "imdb_title_id").alias("record"))
+    return best
+
+
+def _as_text(records: DataFrame) -> DataFrame:
+    return records.select("title", F.to_json("record", {"ignoreNullFields": "false"}).alias("record"))
+
+
+def json_records(movies: DataFrame) -> DataFrame:
+    """``(title, record)``: one JSON object per title from its film with the greatest id; nulls kept as null."""
+    return _as_text(title_records(movies))
 
 
 def run_json_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the title records as a JSON-lines folder and return them as read back."""
-    records = json_records(TableSet(spark, tables_dir).movies)
+    records = title_records(TableSet(spark, tables_dir).movies)
     path = output_dir or fresh_output_path(spark, "json_export")
-    records.write.mode("errorifexists").json(path)
-    return spark.read.schema("title string, record string").json(path)
+    records.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    return _as_text(spark.read.schema(records.schema).json(path))

@@ -32,7 +32,7 @@ def name_film_counts(movies: DataFrame) -> DataFrame:
     films = distinct_films(movies.select("imdb_title_id", *ROLE_COLUMNS.values()))
     cells = role_cells(films)
     items = F.when(F.col("kind").isin(*LIST_KINDS), F.split("text", ", ")).otherwise(F.array("text"))
-    pairs = cells.select("kind", F.explode(items).alias("name"), "imdb_title_id").distinct()
+    pairs = cells.select("kind", F.explode(items).alias("name"), "imdb_title_id").where("name != ''").distinct()
     return pairs.groupBy("kind", "name").agg(F.count(F.lit(1)).alias("films"))
 
 
