@@ -27,7 +27,7 @@ WORD_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+
 
 _LETTER, _NUMBER, _SPACE, _OTHER = range(4)
 # Distinct pieces that a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 class Pieces(NamedTuple):
@@ -225,7 +225,7 @@ def _byte_letters() -> np.ndarray:
     return table
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _loaded(content: str) -> PieceTokenizer:
     return PieceTokenizer(content)
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Texts are worked on in slices of about this many bytes, so temporary arrays stay small.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _U = np.uint64
 _LANE_MASK = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=_U)

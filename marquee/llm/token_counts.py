@@ -23,6 +23,8 @@ from marquee.llm.token_files import pack_values, unpack_values
 from marquee.plans.output import fresh_output_path
 from marquee.session import shuffle_partitions
 
+# Larger slices repeat fewer pieces between them but take more memory.
+SLICE_BYTES = 4 << 20
 CONTEXT_TOKENS = 2048
 
 
@@ -36,7 +38,7 @@ def _frequencies(content, buckets: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(content.value)
         for batch in batches:
-            for texts in spans.text_slices(batch.column("body")):
+            for texts in spans.text_slices(batch.column("body"), SLICE_BYTES):
                 cut = tokenizer.cut(texts)
                 plain = cut.special < 0
                 starts, ends, rows = cut.starts[plain], cut.ends[plain], cut.rows[plain]

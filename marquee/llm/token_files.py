@@ -37,7 +37,7 @@ END_ID = 2
 MAGIC = b"PFOR1"
 TRAILER = 8 + 8 + len(MAGIC)
 # Text that one file's documents hold, on average.
-FILE_TEXT_BYTES = 24 << 20
+FILE_TEXT_BYTES = 8 << 20
 COLUMNS = ("ids", "lengths", "documents", "unnamed")
 
 

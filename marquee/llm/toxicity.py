@@ -32,6 +32,8 @@ LEAST_DOCUMENTS, LEAST_SHARE = 3, 0.01
 LEAST_LOG_RATIO = 2.5
 LEXICON_TERMS = 4096
 NEAR_WORDS = 5
+# Every word has several hashes here, so slices are small.
+SLICE_BYTES = 1 << 20
 TREES, DEPTH = 20, 3
 HELD_OUT = 5
 
@@ -96,7 +98,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents of either label that hold each term, summed over a slice of texts."""
     for batch in batches:
         toxic = batch.column("toxic").to_numpy()
-        for texts in spans.text_slices(batch.column("body")):
+        for texts in spans.text_slices(batch.column("body"), SLICE_BYTES):
             terms = _terms(texts)
             rows = np.concatenate([terms.words.rows[i] for i, _ in terms.hashes])
             every = np.concatenate([h for _, h in terms.hashes])
@@ -113,7 +115,7 @@ def _term_contexts(terms):
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in spans.text_slices(batch.column("body")):
+            for texts in spans.text_slices(batch.column("body"), SLICE_BYTES):
                 found = _terms(texts)
                 words = found.hashes[0][1]
                 before = np.concatenate([np.zeros(1, np.uint64), words[:-1]])[:len(words)]
@@ -210,7 +212,7 @@ def _add_features(rows: DataFrame, lexicon: tuple[np.ndarray, np.ndarray]) -> Da
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [text_features(t, shared.value) for t in spans.text_slices(batch.column("body"))]
+            found = [text_features(t, shared.value) for t in spans.text_slices(batch.column("body"), SLICE_BYTES)]
             table = np.concatenate([np.zeros((0, len(FEATURES))), *found])
             offsets = pa.array(np.arange(len(table) + 1) * len(FEATURES), pa.int32())
             features = pa.ListArray.from_arrays(offsets, pa.array(table.ravel()))
