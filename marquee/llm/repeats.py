@@ -1,6 +1,7 @@
 """Remove passages that already stand in an earlier document, exactly and to the byte.
 
-Windows of ``WINDOW`` bytes meet in the bucket of their smallest inner hash, which equal windows share.  Each
+Windows of ``WINDOW`` bytes meet in the bucket of their key, the smallest hash inside them, which equal windows
+share.  Slices of the corpus first compare keys alone; only strings whose key several documents hold move on.  Each
 bucket builds a suffix array in two stages: suffixes smaller than their successors are sorted directly, the
 others follow from them by scans over first-byte buckets.  Neighbours with a common prefix of a whole window
 are equal, and the smallest document among them says where the window first occurs.
@@ -13,19 +14,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import spans
-from marquee.llm.token_files import pack_values, unpack_values
 from marquee.plans.output import fresh_output_path
 from marquee.session import shuffle_partitions
 
 WINDOW = 50
 SEED = 24
+# Text whose windows share one bucket; suffix arrays take many times the memory of what they sort.
+BUCKET_BYTES = 4 << 20
 _NO_ID = np.iinfo(np.int64).max
 
 
+def _pack(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.astype(np.int64).tobytes())
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.int64)
+
+
 def _lanes(data: np.ndarray) -> np.ndarray:
     return np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
 
@@ -113,86 +124,146 @@ def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
 
 
-def _distinct_runs(texts: spans.Texts, ids: np.ndarray, buckets: int):
-    """Runs of a slice, which distinct string each is, and those strings with their smallest document, by bucket."""
-    first, last, rows, key = _runs(texts)
+def _bucket_cuts(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket starts and ends among ascending keys."""
+    bucket = ((keys >> np.uint64(32)).astype(np.int64) * buckets) >> 32
+    return np.searchsorted(bucket, np.arange(buckets + 1))
+
+
+def _shared_keys(keys: np.ndarray, buckets: int, marks: pa.Table) -> np.ndarray:
+    """For each of a slice's distinct keys: whether the marks (one bit string per bucket) say that others hold it."""
+    shared, cuts = np.zeros(len(keys), dtype=bool), _bucket_cuts(keys, buckets)
+    for bucket, bits in zip(marks.column("bucket").to_pylist(), marks.column("shared").to_pylist()):
+        a, b = cuts[bucket], cuts[bucket + 1]
+        shared[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
+    return shared
+
+
+def _distinct_strings(texts: spans.Texts, first: np.ndarray, last: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An example run of each distinct string, in order of keys, and the place of every run's string in that list."""
     hashes = spans.hash_spans(texts.data, first, last + WINDOW)
-    bucket = ((key >> np.uint64(32)).astype(np.int64) * buckets) >> 32
-    order = np.lexsort([hashes, bucket])
+    order = np.lexsort([hashes, key])
     new = np.ones(len(order), dtype=bool)
     new[1:] = hashes[order[1:]] != hashes[order[:-1]]
     which = np.empty(len(order), np.int64)
     which[order] = np.cumsum(new) - 1
-    least = np.minimum.reduceat(ids[rows[order]], np.flatnonzero(new)) if len(order) else np.zeros(0, np.int64)
-    return first, last, rows, which, order[new], bucket[order[new]], least
-
-
-def _slice(row: dict) -> tuple[spans.Texts, np.ndarray]:
-    texts = next(spans.text_slices(pa.array(row["texts"], pa.large_string()), 1 << 62))
-    return texts, np.array([_NO_ID if i is None else i for i in row["ids"]], dtype=np.int64)
+    return order[new], which
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in spans.text_slices(batch.column("body")):
-            part = batch.slice(texts.first, len(texts))
-            offsets = pa.array([0, len(texts)], pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(offsets, pa.concat_arrays([part.column(c)]))
-                                              for c in ("id", "body")], names=["ids", "texts"])
+            ids, size = batch.column("id").slice(texts.first, len(texts)), int(texts.offsets[-1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), pa.concat_arrays([ids])),
+                 pa.array([_pack(np.diff(texts.offsets))], pa.binary()), pa.array([size], pa.int64()),
+                 pa.array([zstandard.compress(texts.data[:size].tobytes())], pa.binary())],
+                names=["ids", "lengths", "size", "body"])
 
 
-def _strings(buckets: int):
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slice(row: dict) -> tuple[spans.Texts, np.ndarray]:
+    data = np.frombuffer(zstandard.decompress(row["body"]) + bytes(8), np.uint8)
+    offsets = np.append(0, np.cumsum(_unpack(row["lengths"])))
+    return spans.Texts(0, data, offsets), np.array([_NO_ID if i is None else i for i in row["ids"]], dtype=np.int64)
+
+
+def _keys(buckets: int):
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Distinct keys of each slice, by bucket."""
         for batch in batches:
             for row in (r for i in range(len(batch)) for r in batch.slice(i, 1).to_pylist()):
-                texts, ids = _slice(row)
-                first, last, _, _, example, bucket, least = _distinct_runs(texts, ids, buckets)
-                cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-                for b in np.flatnonzero(np.diff(cuts)).tolist():
-                    some = example[cuts[b]:cuts[b + 1]]
-                    sizes = last[some] + WINDOW - first[some]
-                    values = [[row["slice"]], [b], [texts.data[_spread(first[some], sizes)].tobytes()], [pack_values(sizes)],
-                              [pack_values(least[cuts[b]:cuts[b + 1]])]]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(v, t) for v, t in zip(values, (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-                        names=["slice", "bucket", "strings", "sizes", "documents"])
+                found = np.unique(_runs(_slice(row)[0])[3])
+                cuts = _bucket_cuts(found, buckets)
+                held = np.flatnonzero(np.diff(cuts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(held), row["slice"], np.int64)), pa.array(held.astype(np.int32)),
+                     pa.array([found[cuts[b]:cuts[b + 1]].tobytes() for b in held], pa.binary())], names=["slice", "bucket", "keys"])
+
+    return keys
+
+
+def _mark(table: pa.Table) -> pa.Table:
+    """For each slice, which of its keys in this bucket another slice holds too."""
+    keys = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("keys")]
+    _, which, counts = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+    parts = np.split(counts[which] > 1, np.cumsum([len(k) for k in keys])[:-1])
+    return pa.table({"slice": table.column("slice"), "bucket": table.column("bucket"),
+                     "shared": pa.array([np.packbits(x).tobytes() for x in parts], pa.binary())})
+
+
+def _strings(buckets: int):
+    names = ("slice", "bucket", "shared", "strings", "sizes", "documents")
+    kinds = (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
+
+    def strings(left: pa.Table, right: pa.Table) -> pa.Table:
+        """Distinct strings of a slice whose key occurs in several documents, with their smallest document, by bucket."""
+        out = []
+        for row in left.to_pylist():
+            texts, ids = _slice(row)
+            first, last, rows, key = _runs(texts)
+            keys, of = np.unique(key, return_inverse=True)
+            shared = _shared_keys(keys, buckets, right)
+            low, high = np.full(len(keys), len(texts)), np.full(len(keys), -1)
+            np.minimum.at(low, of, rows)
+            np.maximum.at(high, of, rows)
+            shared |= low != high
+            mine = shared[of]
+            first, last, rows, key = first[mine], last[mine], rows[mine], key[mine]
+            example, which = _distinct_strings(texts, first, last, key)
+            least = np.full(len(example), _NO_ID)
+            np.minimum.at(least, which, ids[rows])
+            marks, cuts = _bucket_cuts(keys, buckets), _bucket_cuts(key[example], buckets)
+            for b in np.flatnonzero(np.diff(cuts)).tolist():
+                some = example[cuts[b]:cuts[b + 1]]
+                sizes = last[some] + WINDOW - first[some]
+                data = texts.data[_spread(first[some], sizes)].tobytes()
+                out.append((row["slice"], b, np.packbits(shared[marks[b]:marks[b + 1]]).tobytes(),
+                            zstandard.compress(data), _pack(sizes), _pack(least[cuts[b]:cuts[b + 1]])))
+        return pa.table({n: pa.array([r[k] for r in out], t) for k, (n, t) in enumerate(zip(names, kinds))})
 
     return strings
 
 
 def _compare(table: pa.Table) -> pa.Table:
     """First document of every window of one bucket."""
-    sizes = [unpack_values(x.as_py()).astype(np.int64) for x in table.column("sizes")]
-    documents = np.concatenate([unpack_values(x.as_py()).view(np.int64) for x in table.column("documents")])
-    data = np.frombuffer(b"".join(x.as_py() for x in table.column("strings")), dtype=np.uint8)
+    sizes = [_unpack(x.as_py()) for x in table.column("sizes")]
+    documents = np.concatenate([_unpack(x.as_py()) for x in table.column("documents")])
+    data = np.frombuffer(b"".join(zstandard.decompress(x.as_py()) for x in table.column("strings")), dtype=np.uint8)
     every = np.concatenate(sizes)
     counts = every - WINDOW + 1
     first = first_documents(data, _spread(np.cumsum(every) - every, counts), np.repeat(documents, counts))
     ends = np.cumsum([int((s - WINDOW + 1).sum()) for s in sizes])
-    packed = [pack_values(x.view(np.uint64)) for x in np.split(first, ends[:-1])]
-    return pa.table({"slice": table.column("slice"), "bucket": table.column("bucket"), "first": pa.array(packed, pa.binary())})
+    # Neighbouring windows mostly share their first document, so steps between them pack best.
+    packed = [_pack(np.diff(x, prepend=0)) for x in np.split(first, ends[:-1])]
+    return table.select(["slice", "bucket", "shared"]).append_column("first", pa.array(packed, pa.binary()))
 
 
 def _cut(buckets: int):
+    names = ("id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
-        row = left.to_pylist()[0]
-        texts, ids = _slice(row)
-        first, last, rows, which, example, _, _ = _distinct_runs(texts, ids, buckets)
-        found = [unpack_values(x.as_py()).view(np.int64) for x in right.sort_by("bucket").column("first")] if len(right) else []
-        found = np.concatenate([np.zeros(0, np.int64), *found])
-        counts = last[example] - first[example] + 1
-        base, sizes = (np.cumsum(counts) - counts)[which], last - first + 1
-        earlier = found[_spread(base, sizes)] < np.repeat(ids[rows], sizes)
-        starts = _spread(first, sizes)[earlier]
-        gone = spans.covered(int(texts.offsets[-1]), starts, starts + WINDOW)
+        """Documents of a slice without the windows that an earlier document holds."""
         out = []
-        for i, (a, b) in enumerate(zip(texts.offsets.tolist(), texts.offsets[1:].tolist())):
-            mine = gone[a:b]
-            kept = texts.data[a:b][~mine].tobytes()
-            out.append((row["ids"][i], b - a, int(mine.sum()), int(mine[:1].sum() + (mine[1:] & ~mine[:-1]).sum()),
-                        hashlib.sha256(kept).hexdigest(), kept))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
-        names = ("id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")
+        for row in left.to_pylist():
+            texts, ids = _slice(row)
+            first, last, rows, key = _runs(texts)
+            keys, of = np.unique(key, return_inverse=True)
+            mine = _shared_keys(keys, buckets, right)[of]
+            first, last, rows, key = first[mine], last[mine], rows[mine], key[mine]
+            example, which = _distinct_strings(texts, first, last, key)
+            found = [np.cumsum(_unpack(x.as_py())) for x in right.sort_by("bucket").column("first")]
+            found = np.concatenate([np.zeros(0, np.int64), *found])
+            counts = last[example] - first[example] + 1
+            base, sizes = (np.cumsum(counts) - counts)[which], last - first + 1
+            earlier = found[_spread(base, sizes)] < np.repeat(ids[rows], sizes)
+            starts = _spread(first, sizes)[earlier]
+            gone = spans.covered(int(texts.offsets[-1]), starts, starts + WINDOW)
+            for i, (a, b) in enumerate(zip(texts.offsets.tolist(), texts.offsets[1:].tolist())):
+                lost = gone[a:b]
+                kept = texts.data[a:b][~lost].tobytes()
+                out.append((row["ids"][i], b - a, int(lost.sum()), int(lost[:1].sum() + (lost[1:] & ~lost[:-1]).sum()),
+                            hashlib.sha256(kept).hexdigest(), kept))
         return pa.table({n: pa.array([r[k] for r in out], t) for k, (n, t) in enumerate(zip(names, kinds))})
 
     return cut
@@ -205,15 +276,22 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text: str =
     (the remaining bytes, which may cut a character).  Ids are integers; documents without one count as the last
     and lose what any other holds; documents with equal ids keep what only they share.  Null texts are empty.
     """
-    spark, buckets = documents.sparkSession, 4 * shuffle_partitions(documents.sparkSession)
+    spark = documents.sparkSession
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("body"))
     stored = fresh_output_path(spark, "text_slices")
-    (rows.mapInArrow(_slices, "ids array<bigint>, texts array<string>").withColumn("slice", F.monotonically_increasing_id())
-     .write.option("compression", "zstd").parquet(stored))
+    (rows.mapInArrow(_slices, "ids array<bigint>, lengths binary, size bigint, body binary")
+     .withColumn("slice", F.monotonically_increasing_id()).write.option("compression", "none").parquet(stored))
     slices = spark.read.parquet(stored)
-    first = (slices.mapInArrow(_strings(buckets), "slice bigint, bucket int, strings binary, sizes binary, documents binary")
-             .groupBy("bucket").applyInArrow(_compare, "slice bigint, bucket int, first binary"))
-    return (slices.groupBy("slice").cogroup(first.groupBy("slice")).applyInArrow(
+    size = slices.agg(F.sum("size")).first()[0] or 0
+    buckets = max(shuffle_partitions(spark), size // BUCKET_BYTES)
+    by_slice = slices.groupBy("slice")
+    # Windows can only be equal if their keys are, so strings whose key no other document holds stay where they are.
+    marks = (slices.mapInArrow(_keys(buckets), "slice bigint, bucket int, keys binary")
+             .groupBy("bucket").applyInArrow(_mark, "slice bigint, bucket int, shared binary"))
+    strings = by_slice.cogroup(marks.groupBy("slice")).applyInArrow(
+        _strings(buckets), "slice bigint, bucket int, shared binary, strings binary, sizes binary, documents binary")
+    first = strings.groupBy("bucket").applyInArrow(_compare, "slice bigint, bucket int, shared binary, first binary")
+    return (by_slice.cogroup(first.groupBy("slice")).applyInArrow(
         _cut(buckets), "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
         .withColumnRenamed("id", id_column))
 
