@@ -41,8 +41,11 @@ def _lanes(data: np.ndarray) -> np.ndarray:
     return np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
 
 
-def suffix_order(data: np.ndarray, depth: int = WINDOW) -> np.ndarray:
-    """Suffixes of a byte array in order of at least their first ``depth`` bytes."""
+def suffix_order(data: np.ndarray, wanted: np.ndarray | None = None, depth: int = WINDOW) -> np.ndarray:
+    """Suffixes of a byte array in order of at least their first ``depth`` bytes.
+
+    If only the suffixes at the ascending places ``wanted`` matter, those from which none of them follows are left out.
+    """
     n = len(data)
     if not n:
         return np.zeros(0, np.int64)
@@ -51,6 +54,10 @@ def suffix_order(data: np.ndarray, depth: int = WINDOW) -> np.ndarray:
     ends = change[np.searchsorted(change, np.arange(n))]
     rising = (ends < n - 1) & (data[ends] < data[np.minimum(ends + 1, n - 1)])
     direct = np.flatnonzero(rising)
+    # A suffix follows from its successor, and so from all up to the next one that is sorted directly.
+    wanted = np.arange(n) if wanted is None else wanted
+    needed = spans.covered(n, wanted, np.append(direct, n - 1)[np.searchsorted(direct, wanted)] + 1)
+    direct = direct[needed[direct]]
     padded = np.concatenate([data, np.zeros(depth + 16, np.uint8)])
     wide = np.ndarray((len(padded) - 7,), dtype=">u8", buffer=padded, strides=(1,))
     direct = direct[np.lexsort([wide[direct + at].astype(np.uint64) for at in range(-(-depth // 8) * 8 - 8, -1, -8)])]
@@ -64,12 +71,12 @@ def suffix_order(data: np.ndarray, depth: int = WINDOW) -> np.ndarray:
         parts = [found]
         while len(found):
             found = found[found > 0] - 1
-            found = found[data[found] == byte]
+            found = found[(data[found] == byte) & needed[found]]
             parts.append(found)
         bucket = np.concatenate([*parts, direct[cuts[byte]:cuts[byte + 1]]])
         order.append(bucket)
         before = bucket[bucket > 0] - 1
-        before = before[data[before] > byte]
+        before = before[(data[before] > byte) & needed[before]]
         before = before[np.argsort(data[before], kind="stable")]
         for part in np.split(before, np.flatnonzero(np.diff(data[before])) + 1):
             if len(part):
@@ -83,7 +90,7 @@ def first_documents(data: np.ndarray, windows: np.ndarray, documents: np.ndarray
         return documents
     place = np.full(len(data), -1)
     place[windows] = np.arange(len(windows))
-    order = place[suffix_order(data)]
+    order = place[suffix_order(data, windows)]
     order = order[order >= 0]
     at, lanes = windows[order], _lanes(np.append(data, np.zeros(8, np.uint8)))
     new = np.zeros(len(at), dtype=bool)

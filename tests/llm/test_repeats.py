@@ -14,6 +14,11 @@ def test_suffix_order():
         assert sorted(order.tolist()) == list(range(n))
         cut = [(data[i:i + 50] + bytes(50))[:50] for i in order.tolist()]
         assert cut == sorted(cut)
+        wanted = np.array(sorted(rng.sample(range(n), n // 5)))
+        some = [i for i in repeats.suffix_order(np.frombuffer(data, np.uint8), wanted).tolist() if i in set(wanted.tolist())]
+        assert sorted(some) == wanted.tolist()
+        cut = [(data[i:i + 50] + bytes(50))[:50] for i in some]
+        assert cut == sorted(cut)
 
 
 def brute(docs):
