@@ -34,7 +34,7 @@ def penalty_params(kind: str, n: int, sigma: float, alpha: float = 1.0, l1_ratio
 
 
 def least_squares(features: str = "features", label: str = "label") -> LinearRegression:
-    """Unpenalised least squares solved by the normal equations (a singular system fails)."""
+    """Unpenalised least squares solved by the normal equations; Spark solves a singular system iteratively instead."""
     return LinearRegression(featuresCol=features, labelCol=label, solver="normal", regParam=0.0,
                             fitIntercept=True, standardization=True)
 
