@@ -20,6 +20,8 @@ END = "\r\n\r\n"
 REVISIT_FROM_BYTES = 0
 # Candidates inside payloads look for their record among those that touch the same stretch of the file.
 STRETCH = 1 << 16
+# Links of records that one task follows at most, if more tasks than cores are needed.
+LINKS_PER_TASK = 1 << 20
 
 
 def sha1_base32(data: Column) -> Column:
@@ -105,16 +107,20 @@ def chained(candidates: DataFrame) -> DataFrame:
     """(``file``, ``at``) of the candidates that a chain of ``next`` offsets reaches from offset 0 of their file.
 
     Every round doubles the length of the jumps, so the number of rounds is the logarithm of a file's records.
+    Links are small beside the pages, so the rounds run in fewer tasks than a shuffle of pages would.
     """
     ensure_checkpoint_dir(candidates.sparkSession)
+    tasks = max(candidates.sparkSession.sparkContext.defaultParallelism, candidates.count() // LINKS_PER_TASK)
     starts = candidates.select("file", F.col("at").alias("next"))
-    jumps = candidates.select("file", "at", "next").join(starts, ["file", "next"]).select("file", "at", "next").checkpoint()
-    reached = candidates.where("at = 0").select("file", "at").checkpoint()
+    jumps = (candidates.select("file", "at", "next").join(starts, ["file", "next"]).select("file", "at", "next")
+             .coalesce(tasks).checkpoint())
+    reached = candidates.where("at = 0").select("file", "at").coalesce(tasks).checkpoint()
     while not jumps.isEmpty():
         further = reached.join(jumps, ["file", "at"]).select("file", F.col("next").alias("at"))
-        reached = reached.union(further).checkpoint()
+        reached = reached.union(further).coalesce(tasks).checkpoint()
         onward = jumps.select("file", F.col("at").alias("next"), F.col("next").alias("last"))
-        jumps = jumps.join(onward, ["file", "next"]).select("file", "at", F.col("last").alias("next")).checkpoint()
+        jumps = (jumps.join(onward, ["file", "next"]).select("file", "at", F.col("last").alias("next"))
+                 .coalesce(tasks).checkpoint())
     return reached
 
 
