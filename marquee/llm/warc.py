@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.lookup import join_lookup
-from marquee.plans.output import fresh_output_path
+from marquee.plans.output import fresh_output_path, write_and_read
 from marquee.session import ensure_checkpoint_dir
 
 MAGIC = "WARC/1.0\r\n"
@@ -109,18 +109,18 @@ def chained(candidates: DataFrame) -> DataFrame:
     Every round doubles the length of the jumps, so the number of rounds is the logarithm of a file's records.
     Links are small beside the pages, so the rounds run in fewer tasks than a shuffle of pages would.
     """
-    ensure_checkpoint_dir(candidates.sparkSession)
-    tasks = max(candidates.sparkSession.sparkContext.defaultParallelism, candidates.count() // LINKS_PER_TASK)
+    spark = candidates.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, candidates.count() // LINKS_PER_TASK)
+    # Every round is kept as Parquet, where sorted offsets take a fraction of a checkpoint's room.
+    keep = lambda df: write_and_read(df.coalesce(tasks).sortWithinPartitions("file", "at"), fresh_output_path(spark, "warc_links"))
     starts = candidates.select("file", F.col("at").alias("next"))
-    jumps = (candidates.select("file", "at", "next").join(starts, ["file", "next"]).select("file", "at", "next")
-             .coalesce(tasks).checkpoint())
-    reached = candidates.where("at = 0").select("file", "at").coalesce(tasks).checkpoint()
+    jumps = keep(candidates.select("file", "at", "next").join(starts, ["file", "next"]).select("file", "at", "next"))
+    reached = keep(candidates.where("at = 0").select("file", "at"))
     while not jumps.isEmpty():
         further = reached.join(jumps, ["file", "at"]).select("file", F.col("next").alias("at"))
-        reached = reached.union(further).coalesce(tasks).checkpoint()
+        reached = keep(reached.union(further))
         onward = jumps.select("file", F.col("at").alias("next"), F.col("next").alias("last"))
-        jumps = (jumps.join(onward, ["file", "next"]).select("file", "at", F.col("last").alias("next"))
-                 .coalesce(tasks).checkpoint())
+        jumps = keep(jumps.join(onward, ["file", "next"]).select("file", "at", F.col("last").alias("next")))
     return reached
 
 
