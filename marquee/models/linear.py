@@ -10,11 +10,17 @@ parameters that give the requested objective exactly.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Features whose correlation matrix has a smaller eigenvalue count as collinear.
+COLLINEAR = 1e-9
+
+
 def penalty_params(kind: str, n: int, sigma: float, alpha: float = 1.0, l1_ratio: float = 0.5) -> tuple[float, float]:
     """``(regParam, elasticNetParam)`` for
 
@@ -33,6 +39,16 @@ def penalty_params(kind: str, n: int, sigma: float, alpha: float = 1.0, l1_ratio
     raise ValueError(f"unknown penalty {kind!r}")
 
 
+def require_independent(rows: DataFrame, features: str = "features") -> None:
+    """Raise if a column of the vector ``features`` is constant or a linear combination of the others.
+
+    Least squares has no single solution then.  Only the small correlation matrix reaches the driver.
+    """
+    together = Correlation.corr(rows, features).first()[0].toArray()
+    if not np.isfinite(together).all() or np.linalg.eigvalsh(together)[0] < COLLINEAR:
+        raise ValueError("least squares needs linearly independent features that vary")
+
+
 def least_squares(features: str = "features", label: str = "label") -> LinearRegression:
     """Unpenalised least squares solved by the normal equations; Spark solves a singular system iteratively instead."""
     return LinearRegression(featuresCol=features, labelCol=label, solver="normal", regParam=0.0,

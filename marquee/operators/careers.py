@@ -31,30 +31,33 @@ def with_hits(credits: DataFrame) -> DataFrame:
                                 "hit": blockbuster_hit("budget", "income")})
 
 
-def actor_careers(credits: DataFrame) -> DataFrame:
+def actor_careers(credits: DataFrame, films: bool = True, hits: bool = True, income: bool = True) -> DataFrame:
     """Per credit: ``films_so_far``, ``hits_so_far``, ``prior_hits``, ``known``, ``prev_income``.
 
+    ``films``, ``hits`` and ``income`` choose the statistics to compute.  All columns of ``credits`` travel
+    through the scan, so pass only those that are needed afterwards.
+
     films_so_far counts the actor's credits up to and including this one;
     hits_so_far sums the blockbuster flag the same way and prior_hits excludes
     this credit; prev_income is the gross of the actor's preceding credit (0 at
     debut, null when that gross is unknown).
     """
     scanned = running_by_key(
-        with_hits(credits), [ACTOR], career_order(),
-        count="films_so_far",
-        sums={"hits_so_far": F.col("hit").cast("bigint")},
-        lags={"prev_income": Lag(F.col("income"), 0.0)})
-    return scanned.withColumns({
-        "hits_so_far": F.col("hits_so_far").cast("bigint"),
-        "prior_hits": (F.col("hits_so_far") - F.col("hit")).cast("bigint"),
-        "known": (F.col("hits_so_far") >= 1).cast("int"),
-        "prev_income": F.col("prev_income").cast("double"),
-    })
+        with_hits(credits) if hits else credits, [ACTOR], career_order(),
+        count="films_so_far" if films else None,
+        sums={"hits_so_far": F.col("hit").cast("bigint")} if hits else None,
+        lags={"prev_income": Lag(F.col("income"), 0.0)} if income else None)
+    if hits:
+        scanned = scanned.withColumns({
+            "hits_so_far": F.col("hits_so_far").cast("bigint"),
+            "prior_hits": (F.col("hits_so_far") - F.col("hit")).cast("bigint"),
+            "known": (F.col("hits_so_far") >= 1).cast("int")})
+    return scanned.withColumn("prev_income", F.col("prev_income").cast("double")) if income else scanned
 
 
 def title_running_hits(credits: DataFrame) -> DataFrame:
     """Per credit, running total of the supplied star power within its title."""
-    scanned = running_by_key(credits, ["title"], career_order(),
+    scanned = running_by_key(credits.select("title", "year", SEQ, "shifted"), ["title"], career_order(),
                              sums={"title_total": F.col("shifted")})
     return scanned.withColumn("title_total", F.when(F.col("shifted").isNotNull(),
                                                     F.col("title_total")).cast("double"))
@@ -85,7 +88,8 @@ def cast_experience(careers: DataFrame, slots: int = 3) -> DataFrame:
 
 def title_cast_features(credits: DataFrame, careers: DataFrame | None = None) -> DataFrame:
     """Per exact title: star_power, actor1..3_films and prev_income_mean in one table."""
-    careers = careers if careers is not None else actor_careers(credits)
+    if careers is None:
+        careers = actor_careers(credits.select(ACTOR, "title", "year", SEQ, "income", "shifted"), hits=False)
     per_title = careers.groupBy("title").agg(
         F.max("shifted").alias("star_power"),
         F.avg("prev_income").alias("prev_income_mean"))
@@ -108,7 +112,8 @@ def recent_credits(credits: DataFrame, n: int = 5) -> DataFrame:
 
 def recent_mean(credits: DataFrame, careers: DataFrame | None = None, n: int = 5) -> DataFrame:
     """Per actor: truncated mean lead experience (actor1_films) of the titles of their n latest credits."""
-    careers = careers if careers is not None else actor_careers(credits)
+    if careers is None:
+        careers = actor_careers(credits.select(ACTOR, "title", "year", SEQ), hits=False, income=False)
     lead = cast_experience(careers, slots=1)
     recent = recent_credits(credits.select(ACTOR, "title", "year", SEQ), n)
     joined = recent.join(lead, "title", "left")
@@ -117,7 +122,8 @@ def recent_mean(credits: DataFrame, careers: DataFrame | None = None, n: int = 5
 
 def entity_peak_any_slot(credits: DataFrame, careers: DataFrame | None = None) -> DataFrame:
     """Per actor: the highest cast-experience slot value over every title they are credited in."""
-    careers = careers if careers is not None else actor_careers(credits)
+    if careers is None:
+        careers = actor_careers(credits.select(ACTOR, "title", "year", SEQ), hits=False, income=False)
     slots = cast_experience(careers).select(
         "title", F.greatest("actor1_films", "actor2_films", "actor3_films").alias("_best"))
     titles = credits.select(ACTOR, "title").distinct()

@@ -17,7 +17,8 @@ _HIT = ("CASE WHEN budget >= 100000000 AND income / nullif(budget, 0) >= 3 THEN
 
 def run_actor_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per credit, the actor's number of credits so far in career order, this one included."""
-    careers = C.actor_careers(TableSet(spark, tables_dir).credits)
+    careers = C.actor_careers(TableSet(spark, tables_dir).credits.select(C.ACTOR, "year", C.SEQ),
+                              hits=False, income=False)
     return careers.select("credit_seq", "acteur_name", "films_so_far")
 
 
@@ -28,7 +29,8 @@ SELECT credit_seq, acteur_name, row_number() OVER ({_CAREER}) AS films_so_far FR
 
 def run_actor_running_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per credit, the actor's blockbusters so far (this one included) and whether they have any."""
-    careers = C.actor_careers(TableSet(spark, tables_dir).credits)
+    careers = C.actor_careers(TableSet(spark, tables_dir).credits.select(C.ACTOR, "year", C.SEQ, "budget", "income"),
+                              films=False, income=False)
     return careers.select("credit_seq", "hits_so_far", "known")
 
 
@@ -41,7 +43,8 @@ SELECT credit_seq, hits_so_far, CASE WHEN hits_so_far >= 1 THEN 1 ELSE 0 END AS
 
 def run_actor_prior_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per credit, the actor's blockbusters strictly before it: the star power at that point."""
-    careers = C.actor_careers(TableSet(spark, tables_dir).credits)
+    careers = C.actor_careers(TableSet(spark, tables_dir).credits.select(C.ACTOR, "year", C.SEQ, "budget", "income"),
+                              films=False, income=False)
     return careers.select("credit_seq", "prior_hits")
 
 
@@ -53,7 +56,8 @@ SELECT credit_seq, coalesce(sum({_HIT}) OVER ({_CAREER} ROWS BETWEEN UNBOUNDED P
 
 def run_actor_previous_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per credit, the gross of the actor's preceding credit (0 at debut)."""
-    careers = C.actor_careers(TableSet(spark, tables_dir).credits)
+    careers = C.actor_careers(TableSet(spark, tables_dir).credits.select(C.ACTOR, "year", C.SEQ, "income"),
+                              films=False, hits=False)
     return careers.select("credit_seq", "prev_income")
 
 
@@ -100,7 +104,8 @@ CAST_STAR_POWER_SQL = "SELECT title, max(shifted) AS star_power FROM credits GRO
 
 def run_cast_previous_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per title, the mean previous-film gross of its credited actors."""
-    careers = C.actor_careers(TableSet(spark, tables_dir).credits)
+    careers = C.actor_careers(TableSet(spark, tables_dir).credits.select(C.ACTOR, "year", C.SEQ, "title", "income"),
+                              films=False, hits=False)
     return C.cast_previous_income(careers)
 
 
@@ -111,7 +116,8 @@ SELECT title, avg(prev_income) AS prev_income_mean FROM ({_PREV_INCOME}) GROUP B
 
 def run_cast_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per title, the career film counts of its three last-billed (lead) credits."""
-    careers = C.actor_careers(TableSet(spark, tables_dir).credits)
+    careers = C.actor_careers(TableSet(spark, tables_dir).credits.select(C.ACTOR, "year", C.SEQ, "title"),
+                              hits=False, income=False)
     return C.cast_experience(careers)
 
 

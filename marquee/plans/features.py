@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import parsing as P
 from marquee.functions.genres import GENRE_COLUMNS
-from marquee.operators.careers import actor_careers, title_cast_features
+from marquee.operators.careers import title_cast_features
 from marquee.operators.crew import crew_running_count
 from marquee.operators.currency import fx_convert
 from marquee.operators.dedupe import distinct_films
@@ -59,7 +59,7 @@ def film_features(movies: DataFrame, credits: DataFrame, currencies: DataFrame,
     synopsis, rating, country) is de-duplicated and joined once at the end, so
     long synopses cross the network in a single shuffle.
     """
-    per_title = title_cast_features(credits, actor_careers(credits)).withColumnRenamed(
+    per_title = title_cast_features(credits).withColumnRenamed(
         "prev_income_mean", "prev_income")
     cleaned = movies.select(*[_missing_as_null(c) if c != "avg_vote" else P.nan_to_null(c).alias(c)
                               for c in _RAW_KEEP])

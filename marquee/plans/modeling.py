@@ -86,6 +86,11 @@ def predicted_gross(model: PipelineModel, table: DataFrame) -> DataFrame:
                                          .alias("predicted_gross"))
 
 
+def score_with_saved(table: DataFrame, model_dir: str) -> DataFrame:
+    """Forecast gross for every row of a feature table with the model kept in ``model_dir``; trains nothing."""
+    return predicted_gross(PipelineModel.load(model_dir), table)
+
+
 def run_score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast gross in dollars for every feature-table row with the served model."""
     table = _features(spark, tables_dir)
@@ -96,7 +101,7 @@ def run_score_saved_model(spark: SparkSession, tables_dir: str, model_dir: str |
     """Train and save the served model, then load it back from its folder and score the table."""
     table = _features(spark, tables_dir)
     _, path = train_and_save(spark, table, model_dir)
-    return predicted_gross(PipelineModel.load(path), table)
+    return score_with_saved(table, path)
 
 
 def run_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,3 +50,13 @@ def test_a_later_credit_never_changes_earlier_values(spark, credits):
     after = {r["credit_seq"]: tuple(r[c] for c in cols) for r in actor_careers(credits.unionByName(extra)).collect()}
     assert {s: after[s] for s in before} == before
     assert after[100][0] == 5 and after[100][2] == 2 and after[100][3] == 299 * M
+
+
+def test_single_statistics_equal_those_of_the_full_scan(credits):
+    full = {r["credit_seq"]: r for r in actor_careers(credits).collect()}
+    narrow = credits.select("credit_seq", "acteur_name", "year", "income")
+    for columns, wanted in ((["films_so_far"], {"hits": False, "income": False}),
+                            (["prev_income"], {"films": False, "hits": False})):
+        got = actor_careers(narrow, **wanted).collect()
+        assert len(got) == len(full)
+        assert all(r[c] == full[r["credit_seq"]][c] for r in got for c in columns)

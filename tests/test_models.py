@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 
-from marquee.models.linear import least_squares, penalised
+from marquee.models.linear import least_squares, penalised, require_independent
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +51,11 @@ def test_penalised_solution_is_a_minimum(data, kind):
     for _ in range(200):
         step = rng.normal(scale=1e-3, size=4)
         assert _objective(kind, w0 + step[0], w + step[1:], x, y) >= best - 1e-9
+
+
+@pytest.mark.parametrize("third", ["2 * a - b", "7"])
+def test_dependent_features_are_refused(data, third):
+    df = data[0].select("a", "b").selectExpr("a", "b", f"cast({third} as double) as c")
+    require_independent(data[0])
+    with pytest.raises(ValueError, match="independent"):
+        require_independent(VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df))

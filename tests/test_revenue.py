@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.models import revenue as R
 from marquee.plans.features import FEATURE_COLUMNS, LABEL, film_features
+from marquee.plans.modeling import score_with_saved
 from marquee.sources.catalog import TableSet
 
 
@@ -75,3 +76,10 @@ def test_cross_validated_error_beats_the_mean(spark, fitted):
         mean = folded.where(F.col("fold") != i).agg(F.avg(LABEL)).first()[0]
         baseline.append(folded.where(F.col("fold") == i).agg(F.avg(F.abs(F.col(LABEL) - F.lit(mean)))).first()[0])
     assert sum(errors) / 5 < sum(baseline) / 5
+
+
+def test_scoring_with_a_saved_model_only_reads_it(fitted):
+    table, model, path = fitted
+    want = {r["imdb_title_id"]: 10 ** r["prediction"] for r in model.transform(table).collect()}
+    got = {r["imdb_title_id"]: r["predicted_gross"] for r in score_with_saved(table, path).collect()}
+    assert got == pytest.approx(want)
