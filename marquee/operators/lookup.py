@@ -5,20 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table (rows) shipped to every executor; larger ones shuffle.
+# Largest lookup table (rows, and bytes as JSON text) shipped to every executor; larger ones shuffle.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 32 << 20
 
 
 def join_lookup(df: DataFrame, lookup: DataFrame, on, how: str = "left",
                 row_limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
-    """Join ``lookup`` onto ``df``; broadcast it when its row count is within ``row_limit``.
+    """Join ``lookup`` onto ``df``; broadcast it when its rows and bytes are within their limits.
 
-    The count is taken on the lookup side only (a small table such as exchange
-    rates or a price index), so the check is cheap; beyond the limit the join
-    falls back to a regular shuffle join chosen by Catalyst.  ``rows`` is a row
-    count the caller already knows (it saves the counting job).
+    Both are taken on the lookup side only (a small table such as exchange
+    rates or a price index), so the check is cheap; beyond a limit the join
+    falls back to a regular shuffle join chosen by Catalyst, whose skewed
+    partitions adaptive execution splits.  ``rows`` is the row count of a table
+    of short rows that the caller already knows (it saves the measuring job).
     """
-    small = (rows if rows is not None else lookup.limit(row_limit + 1).count()) <= row_limit
+    if rows is None:
+        width = F.octet_length(F.to_json(F.struct("*")))
+        rows, size = lookup.limit(row_limit + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    else:
+        size = 0
+    small = rows <= row_limit and size <= BROADCAST_BYTE_LIMIT
     right = F.broadcast(lookup) if small else lookup
     return df.join(right, on, how)
 
