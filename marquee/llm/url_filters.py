@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
 from marquee.operators.lookup import join_lookup
+from marquee.session import ensure_checkpoint_dir
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _TAG = r"(?is)<{}\b[^>]*>"
@@ -75,14 +76,15 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
     alias = (F.when(F.col("target").rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.col("target"))
              .when(F.startswith("target", F.lit("//")), F.concat(scheme, "target"))
              .when(F.startswith("target", F.lit("/")), F.concat(site, "target"))
-             .otherwise(F.concat(F.regexp_replace(folder, "/?$", "/"), "target")))
+             .otherwise(F.concat(F.rtrim(folder, F.lit("/")), F.lit("/"), "target")))
     return found.select("url", alias.alias("alias"))
 
 
 def _alias_verdicts(aliases: DataFrame, rules: DataFrame) -> DataFrame:
     """``url_id`` of every address with an alias, and ``blocked``: some name is blocked by rule and none allowed."""
     url, alias = aliases.columns
-    links = aliases.select(F.col(url).alias("a"), F.col(alias).alias("b")).dropna()
+    ensure_checkpoint_dir(aliases.sparkSession)
+    links = aliases.select(F.col(url).alias("a"), F.col(alias).alias("b")).dropna().distinct().checkpoint()
     nodes = connected_components(links.select(F.md5("a").alias("a"), F.md5("b").alias("b")))
     names = with_host_and_path(links.select(F.explode(F.array("a", "b")).alias("url")).distinct())
     ruled = names.join(longest_rules(names, rules), ["host", "path"]).select(F.md5("url").alias("node"), "verdict")
