@@ -1,13 +1,10 @@
-"""The training feature table of films, and cast features attached to catalogue films.
+"""The training feature table of films, the films left out of it, and cast features attached to catalogue films.
 
-The feature table has one row per film that has a description, a full three-actor
-cast history, parsable dates and numbers and a budget above 100 dollars:
-
-* descriptors: imdb_title_id, title, production_company, director, writer,
-  actors, description, avg_vote, country;
-* the 35 model features in model order (``FEATURE_COLUMNS``);
-* the label ``log_gross``: log10 of the inflation-adjusted worldwide gross;
-* ``pos``: the film's 0-based position in ascending (budget, id) order.
+The feature table has one row per film of which every input is known: a full three-actor cast history, parsable
+dates and numbers and a budget above 100 dollars.  It holds the film's texts, the 35 model features
+(``FEATURE_COLUMNS``), the label ``gross`` (log10 of the inflation-adjusted worldwide gross) and ``pos``, the
+film's 0-based position in ascending (budget, id) order.  ``excluded_films`` reads the same typed rows, so a film
+is either in the table or listed there with everything that it lacks.
 
 Credits are scanned once for all cast features; the film side is joined to one
 row per title; crew timelines are counted over the surviving films only.
@@ -28,69 +25,97 @@ from marquee.operators.dedupe import distinct_films
 from marquee.operators.encoders import MultiHotFixed
 from marquee.operators.inflation import inflation_adjust
 from marquee.operators.ordering import global_index
+from marquee.plans import duckdb_sql as Q
+from marquee.plans.encoding import MULTI_HOT_FIXED_SQL
+from marquee.plans.output import fresh_output_path, write_and_read
 from marquee.sources.catalog import MODEL_COLUMNS, TableSet
 
+CAST_COLUMNS = ["star_power", "actor1_films", "actor2_films", "actor3_films", "prev_income"]
+CREW_COUNT_COLUMNS = ["company_films", "director_films", "writer_films"]
+LABEL = "gross"
+# The feature table's columns in order.
+TABLE_COLUMNS = ["pos", LABEL, "year", "duration", "budget", "production_company", "director", "writer", *CAST_COLUMNS,
+                 "imdb_title_id", "actors", "description", "avg_vote", "country", "title", "month_sin", "month_cos",
+                 *GENRE_COLUMNS, *CREW_COUNT_COLUMNS]
 DESCRIPTOR_COLUMNS = ["imdb_title_id", "title", "production_company", "director", "writer", "actors",
                       "description", "avg_vote", "country"]
-CREW_COUNT_COLUMNS = ["company_films", "director_films", "writer_films"]
-FEATURE_COLUMNS = (["year", "duration", "budget", "star_power", "actor1_films", "actor2_films", "actor3_films",
-                    "prev_income", "month_sin", "month_cos"] + GENRE_COLUMNS + CREW_COUNT_COLUMNS)
-LABEL = "log_gross"
+# The model's inputs in model order.
+FEATURE_COLUMNS = ["year", "duration", "budget", *CAST_COLUMNS, "month_sin", "month_cos", *GENRE_COLUMNS, *CREW_COUNT_COLUMNS]
+_WHOLE_NUMBERS = {**{c: "int" for c in ["year", "duration", *GENRE_COLUMNS]},
+                  **{c: "bigint" for c in ["actor1_films", "actor2_films", "actor3_films", *CREW_COUNT_COLUMNS]}}
 # Cell texts read as missing values, as a CSV reader of the raw catalogue would.
 MISSING_TOKENS = ["NA", "N/A", "NaN", "null"]
 MIN_BUDGET = 100
 
 # Wide descriptor text carried beside the features but not used to compute them.
-_WIDE = ["actors", "description", "avg_vote", "country"]
-_RAW_KEEP = ["imdb_title_id", "title", "year", "date_published", "genre", "duration", "country", "director",
-             "writer", "production_company", "actors", "description", "avg_vote", "budget",
-             "worlwide_gross_income"]
+_WIDE = ["actors", "avg_vote", "country", "description"]
+_NARROW = ["imdb_title_id", "title", "year", "date_published", "genre", "duration", "director", "writer",
+           "production_company", "budget", "worlwide_gross_income"]
+# What a film needs beside its wide text; each is null in the typed rows where it is missing or can't be computed.
+_NEEDED = ["title", "year", "date_published", "genre", "duration", "director", "writer", "production_company", "budget",
+           LABEL, *CAST_COLUMNS]
 
 
 def _missing_as_null(c: str) -> F.Column:
+    if c == "avg_vote":
+        return P.nan_to_null(c).alias(c)
     return F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)).alias(c)
 
 
+def _names_of_nulls(columns: list[str]) -> F.Column:
+    return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
+
+
+def _typed_films(movies: DataFrame, credits: DataFrame, currencies: DataFrame, price_index: DataFrame) -> DataFrame:
+    """One row per film with its model inputs, null where unknown; ``missing_text`` names the wide texts it lacks."""
+    per_title = title_cast_features(credits).withColumnRenamed("prev_income_mean", "prev_income")
+    cleaned = movies.select(*[_missing_as_null(c) for c in [*_NARROW, *_WIDE]])
+    films = distinct_films(cleaned.select(*_NARROW, _names_of_nulls(_WIDE).alias("missing_text")))
+    date = P.parse_date("date_published")
+    typed = films.join(per_title, "title", "left").withColumns({
+        **{c: P.nan_to_null(c) for c in ("star_power", "prev_income")},
+        "year": P.parse_int("year"), "duration": P.parse_int("duration"), "date_published": date,
+        "month_sin": P.month_sin(F.month(date)), "month_cos": P.month_cos(F.month(date)),
+        "gross_usd": P.parse_gross("worlwide_gross_income"),
+    })
+    money = fx_convert(MultiHotFixed(inputCol="genre").transform(typed.withColumn("genres", F.col("genre"))),
+                       currencies, "budget", "budget_usd").withColumnRenamed("genres", "genre")
+    money = inflation_adjust(money, price_index, {"budget_usd": "_budget_adj", "gross_usd": "_gross_adj"})
+    return money.withColumns({"budget": F.when(F.col("budget_usd") > MIN_BUDGET, P.log10_positive("_budget_adj")),
+                              LABEL: P.log10_positive("_gross_adj")})
+
+
 def film_features(movies: DataFrame, credits: DataFrame, currencies: DataFrame,
                   price_index: DataFrame) -> DataFrame:
-    """Build the feature table (see the module docstring).
+    """Build the feature table (see the module docstring); its columns are ``TABLE_COLUMNS``.
 
     The pipeline runs on narrow film rows; the wide descriptor text (cast list,
     synopsis, rating, country) is de-duplicated and joined once at the end, so
     long synopses cross the network in a single shuffle.
     """
-    per_title = title_cast_features(credits).withColumnRenamed(
-        "prev_income_mean", "prev_income")
-    cleaned = movies.select(*[_missing_as_null(c) if c != "avg_vote" else P.nan_to_null(c).alias(c)
-                              for c in _RAW_KEEP])
-    complete_text = F.lit(True)
-    for c in _WIDE:
-        complete_text = complete_text & F.col(c).isNotNull()
-    films = distinct_films(cleaned.select(*[c for c in _RAW_KEEP if c not in _WIDE],
-                                          complete_text.alias("_text_complete")))
-    joined = films.where("_text_complete").join(per_title, "title")
-    kept = joined.na.drop("any", subset=[c for c in _RAW_KEEP if c not in _WIDE] + [
-        "star_power", "actor1_films", "actor2_films", "actor3_films", "prev_income"])
-    date = P.parse_date("date_published")
-    typed = kept.withColumns({
-        "year": P.parse_int("year"), "duration": P.parse_int("duration"),
-        "month_sin": P.month_sin(F.month(date)), "month_cos": P.month_cos(F.month(date)),
-        "gross": P.parse_gross("worlwide_gross_income"),
-    }).na.drop("any", subset=["year", "duration", "month_sin"])
-    flagged = MultiHotFixed(inputCol="genre").transform(typed)
-    money = fx_convert(flagged, currencies, "budget", "budget_usd").where(F.col("budget_usd") > MIN_BUDGET)
-    money = inflation_adjust(money, price_index, {"budget_usd": "_budget_adj", "gross": "_gross_adj"})
-    money = money.withColumns({"budget": P.log10_positive("_budget_adj"), LABEL: P.log10_positive("_gross_adj")})
+    typed = _typed_films(movies, credits, currencies, price_index)
     # The surviving films feed both the crew timelines and the final table.
-    money = money.na.drop("any", subset=["budget", LABEL]).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = crew_running_count(money.select("imdb_title_id", "year", "production_company", "director", "writer"))
-    table = money.join(counts, "imdb_title_id")
-    table = table.select(*[c for c in DESCRIPTOR_COLUMNS if c not in _WIDE],
-                         *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS], F.col(LABEL).cast("double"))
+    films = (typed.where(F.size("missing_text") == 0).na.drop("any", subset=_NEEDED)
+             .drop("genre", "date_published").persist(StorageLevel.MEMORY_AND_DISK))
+    counts = crew_running_count(films.select("imdb_title_id", "year", "production_company", "director", "writer"))
+    table = films.join(counts, "imdb_title_id").select(*[c for c in TABLE_COLUMNS if c != "pos" and c not in _WIDE])
     indexed = global_index(table, [F.col("budget").asc(), F.col("imdb_title_id").asc()], "pos")
-    money.unpersist(blocking=False)
-    text = distinct_films(cleaned.select("imdb_title_id", *_WIDE))
-    return indexed.join(text, "imdb_title_id").select(*DESCRIPTOR_COLUMNS, *FEATURE_COLUMNS, LABEL, "pos")
+    films.unpersist(blocking=False)
+    text = distinct_films(movies.select("imdb_title_id", *_WIDE))
+    return indexed.join(text, "imdb_title_id").select(
+        *[F.col(c).cast(_WHOLE_NUMBERS[c]).alias(c) if c in _WHOLE_NUMBERS else F.col(c) for c in TABLE_COLUMNS])
+
+
+def excluded_films(movies: DataFrame, credits: DataFrame, currencies: DataFrame, price_index: DataFrame) -> DataFrame:
+    """Every film that the feature table leaves out: its raw columns and ``reasons``, all that it lacks in name order.
+
+    A reason names the column of the feature table (or ``date_published``, ``genre``) that is missing or can't be
+    computed; ``budget`` also stands for one of 100 dollars or less.
+    """
+    typed = _typed_films(movies, credits, currencies, price_index)
+    reasons = F.array_sort(F.concat("missing_text", _names_of_nulls(_NEEDED)))
+    found = typed.select("imdb_title_id", reasons.alias("reasons")).where(F.size("reasons") > 0)
+    return distinct_films(movies).join(found, "imdb_title_id")
 
 
 def run_film_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,6 +124,14 @@ def run_film_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return film_features(t.movies, t.credits, t.currencies, t.price_index)
 
 
+def run_excluded_films(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write the films that the feature table leaves out, with their raw values, to a quarantine table; list the reasons."""
+    t = TableSet(spark, tables_dir)
+    excluded = excluded_films(t.movies, t.credits, t.currencies, t.price_index)
+    written = write_and_read(excluded, output or fresh_output_path(spark, "excluded_films"))
+    return written.select("imdb_title_id", "title", "reasons")
+
+
 def cast_features(movies: DataFrame, credits: DataFrame) -> DataFrame:
     """Credited titles with their cast features, attached to every catalogue film of that title.
 
@@ -137,6 +170,45 @@ FROM t LEFT JOIN m ON m.title = t.title
 """
 
 
+_TEXTS = ["title", "year", "date_published", "genre", "duration", "country", "director", "writer", "production_company",
+          "actors", "description", "budget", "worlwide_gross_income"]
+_TYPED_FILMS_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (imdb_title_id) imdb_title_id, CASE WHEN NOT isnan(avg_vote) THEN avg_vote END AS avg_vote,
+                  {', '.join(f"CASE WHEN {c} NOT IN ('NA', 'N/A', 'NaN', 'null') THEN {c} END AS {c}" for c in _TEXTS)}
+           FROM movies),
+c AS (SELECT DISTINCT title, star_power, actor1_films, actor2_films, actor3_films, prev_income_mean AS prev_income
+      FROM ({CAST_FEATURES_SQL})),
+u AS (SELECT m.* EXCLUDE (year, duration, date_published, budget, worlwide_gross_income), c.* EXCLUDE (title),
+             {Q.parse_int('m.year')} AS year, {Q.parse_int('m.duration')} AS duration, {Q.parse_date('m.date_published')} AS date_published,
+             {Q.fx_usd('m.budget', 'x.value')} AS usd, {Q.money_amount('m.worlwide_gross_income')} AS raw_gross
+      FROM m LEFT JOIN c ON c.title = m.title LEFT JOIN currencies x ON x."in" = {Q.money_currency('m.budget')}),
+a AS (SELECT u.* EXCLUDE (usd, raw_gross), CASE WHEN usd > 100 THEN log10(usd * t.cpi / p.cpi) END AS budget,
+             CASE WHEN raw_gross > 0 THEN log10(raw_gross * t.cpi / p.cpi) END AS gross
+      FROM u LEFT JOIN price_index p ON u.year IS NOT NULL AND p.year = least(u.year, 2018)
+      CROSS JOIN (SELECT cpi FROM price_index ORDER BY year DESC LIMIT 1) t)
+"""
+_REASONS = sorted([*_NEEDED, *_WIDE])
+
+FILM_FEATURES_SQL = f"""{_TYPED_FILMS_SQL},
+k AS (SELECT * FROM a WHERE {' AND '.join(c + ' IS NOT NULL' for c in _REASONS)}),
+n AS (SELECT k.* EXCLUDE (genre, date_published), g.* EXCLUDE (imdb_title_id), sin(2 * pi() * month(date_published) / 12) AS month_sin,
+             cos(2 * pi() * month(date_published) / 12) AS month_cos,
+             row_number() OVER (ORDER BY budget, k.imdb_title_id) - 1 AS pos,
+             row_number() OVER (PARTITION BY production_company ORDER BY year, k.imdb_title_id) AS company_films,
+             row_number() OVER (PARTITION BY director ORDER BY year, k.imdb_title_id) AS director_films,
+             row_number() OVER (PARTITION BY writer ORDER BY year, k.imdb_title_id) AS writer_films
+      FROM k JOIN ({MULTI_HOT_FIXED_SQL}) g ON g.imdb_title_id = k.imdb_title_id)
+SELECT {', '.join(TABLE_COLUMNS)} FROM n
+"""
+
+EXCLUDED_FILMS_SQL = f"""{_TYPED_FILMS_SQL},
+r AS (SELECT imdb_title_id, list_filter([{', '.join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in _REASONS)}],
+                                        lambda x: x IS NOT NULL) AS reasons FROM a)
+SELECT r.imdb_title_id, m.title, r.reasons FROM r JOIN (SELECT DISTINCT imdb_title_id, title FROM movies) m
+ON m.imdb_title_id = r.imdb_title_id WHERE len(r.reasons) > 0
+"""
+
+
 def select_columns(df: DataFrame, names: list[str]) -> DataFrame:
     """Ordered projection; a name the table lacks is an error rather than silently skipped."""
     missing = [n for n in names if n not in df.columns]

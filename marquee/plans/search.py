@@ -85,7 +85,7 @@ FROM n JOIN f ON coalesce(TRY(regexp_matches(f.actors, n.name)), false)
 def catalog_records(features: DataFrame, start: int = 7000, length: int = 1000) -> DataFrame:
     """Served catalogue: a slice of the budget-ordered feature table, one record per title, last position wins."""
     sliced = position_slice(features, start, length)
-    rec = F.struct("imdb_title_id", "pos", "actors", "country", unlog10(F.col("log_gross")).alias("gross"),
+    rec = F.struct("imdb_title_id", "pos", "actors", "country", unlog10(F.col("gross")).alias("gross"),
                    unlog10(F.col("budget")).alias("budget"), "description", "avg_vote", "production_company",
                    "director")
     best = sliced.groupBy("title").agg(F.max_by(rec, "pos").alias("r"))
