@@ -21,7 +21,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.ordering import contiguous_fold, global_index
+from marquee.operators.ordering import contiguous_fold, global_index, permuted_position
 from marquee.plans.features import FEATURE_COLUMNS, LABEL
 
 SEED = 20220101
@@ -166,40 +166,31 @@ def permutation_importance(model: PipelineModel, rows: DataFrame, repeats: int =
                            seed: int = SEED) -> DataFrame:
     """Mean and population deviation over ``repeats`` of the drop in R^2 when one feature is shuffled.
 
-    Each repeat draws one random order of the rows (a seeded hash sorted into
-    global positions); a row takes the shuffled feature's value from the row at
-    its own position in that order.  All repeats and features are scored in one
-    ``transform`` over the exploded rows and reduced by one aggregate.
+    The rows are numbered once.  Each repeat permutes the numbers with its own key, and a row takes the
+    shuffled feature's value from the row whose number its own turns into.  Features that no tree splits on
+    can't change a prediction: they score 0 without being tried.
     """
-    base = global_index(rows, [F.col("imdb_title_id").asc()], "_p")
-    donors = []
-    for r in range(repeats):
-        shuffled = global_index(base.select("imdb_title_id", *FEATURE_COLUMNS)
-                                .withColumn("_h", F.xxhash64(F.lit(seed), F.lit(r), F.col("imdb_title_id"))),
-                                [F.col("_h").asc(), F.col("imdb_title_id").asc()], "_p")
-        donors.append(shuffled.select("_p", F.lit(r).alias("_rep"),
-                                      *[F.col(c).alias(f"_d_{c}") for c in FEATURE_COLUMNS]))
-    donor = donors[0]
-    for d in donors[1:]:
-        donor = donor.unionByName(d)
+    gains = model.stages[-1].featureImportances.toArray()
+    used = [i for i, gain in enumerate(gains) if gain > 0]
+    base = model.transform(global_index(rows, [F.col("imdb_title_id").asc()], "_p", total="_n"))
+    base = persist(base.select("_p", "_n", LABEL, *FEATURE_COLUMNS, F.col("prediction").alias("_base")))
+    donors = base.select(F.col("_p").alias("_donor"), *[F.col(FEATURE_COLUMNS[i]).alias(f"_d_{i}") for i in used])
+    drawn = base.withColumn("_rep", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
+    drawn = drawn.withColumn("_donor", permuted_position(F.col("_p"), F.col("_n"), F.xxhash64(F.lit(seed), F.col("_rep"))))
+    tried = drawn.join(donors, "_donor").withColumn("_j", F.explode(F.lit(used).cast("array<int>")))
+    swapped = tried.select("_rep", "_j", LABEL, "_base", *[
+        F.when(F.col("_j") == i, F.col(f"_d_{i}")).otherwise(F.col(c)).alias(c) if i in used else F.col(c)
+        for i, c in enumerate(FEATURE_COLUMNS)])
     # Each row keeps its own baseline prediction, so a permutation that leaves the
     # predictions unchanged gives a drop of exactly zero.
-    scored_base = model.transform(base).select("_p", LABEL, *FEATURE_COLUMNS, F.col("prediction").alias("_base"))
-    paired = scored_base.join(donor, "_p")
-    exploded = paired.withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(len(FEATURE_COLUMNS) - 1))))
-    permuted = exploded.select("_rep", "_j", LABEL, "_base", *[
-        F.when(F.col("_j") == i, F.col(f"_d_{c}")).otherwise(F.col(c)).alias(c)
-        for i, c in enumerate(FEATURE_COLUMNS)])
-    scored = model.transform(permuted)
-    label_var = rows.agg(F.var_pop(LABEL)).first()[0] or 0.0
-    sst = label_var * rows.count()
     delta = F.pow(F.col("prediction") - F.col(LABEL), 2) - F.pow(F.col("_base") - F.col(LABEL), 2)
-    per = scored.groupBy("_rep", "_j").agg(F.sum(delta).alias("dsse"))
-    drops = per.withColumn("drop", F.col("dsse") / F.lit(sst) if sst else F.lit(0.0))
-    stats = drops.groupBy("_j").agg(F.avg("drop").alias("importance_mean"),
-                                    F.stddev_pop("drop").alias("importance_std"))
-    names = F.create_map(*[x for i, c in enumerate(FEATURE_COLUMNS) for x in (F.lit(i), F.lit(c))])
-    return stats.select(names[F.col("_j")].alias("feature"), "importance_mean", "importance_std")
+    per = model.transform(swapped).groupBy("_rep", "_j").agg(F.sum(delta).alias("dsse"))
+    total = base.agg(F.var_pop(LABEL) * F.count(F.lit(1))).first()[0]
+    drop = F.col("dsse") / F.lit(total) if total else F.lit(0.0)
+    stats = per.groupBy("_j").agg(F.avg(drop).alias("mean"), F.stddev_pop(drop).alias("std"))
+    names = rows.sparkSession.createDataFrame(list(enumerate(FEATURE_COLUMNS)), "_j int, feature string")
+    return names.join(stats, "_j", "left").select(
+        "feature", F.coalesce("mean", F.lit(0.0)).alias("importance_mean"), F.coalesce("std", F.lit(0.0)).alias("importance_std"))
 
 
 def what_if(model: PipelineModel, table: DataFrame, column: str = "star_power", value: float = 3e9) -> DataFrame:

@@ -46,6 +46,29 @@ def global_index(df: DataFrame, order: Sequence[Column], name: str = "pos",
     return out.drop("_gi_mid", "_gi_part", "_gi_local", "_gi_size", "_gi_offset", "_gi_total")
 
 
+def permuted_position(pos: Column, n: Column, key: Column, rounds: int = 6) -> Column:
+    """Where a random permutation of 0..n-1, drawn by ``key``, sends ``pos``; computed row by row, without a sort.
+
+    A Feistel network shuffles the square grid of numbers that holds 0..n-1; a result beyond n-1 goes through it
+    again until it falls inside, which keeps the map one-to-one.  The grid exceeds n by about two sides at most,
+    so hardly any row needs a second pass; 64 passes cover every case below n = 1,000 and all but a
+    vanishing share above, where the job fails rather than use a wrong number.
+    """
+    side = F.ceil(F.sqrt(n.cast("double"))).cast("bigint")
+
+    def shuffle(x: Column) -> Column:
+        start = F.struct(F.floor(x / side).cast("bigint").alias("left"), (x % side).cast("bigint").alias("right"))
+
+        def swap(pair: Column, turn: Column) -> Column:
+            mixed = F.pmod(pair["left"] + F.pmod(F.xxhash64(pair["right"], key, turn), side), side)
+            return F.struct(pair["right"].alias("left"), mixed.cast("bigint").alias("right"))
+
+        return F.reduce(F.sequence(F.lit(1), F.lit(rounds)), start, swap, lambda pair: pair["left"] * side + pair["right"])
+
+    walked = F.reduce(F.sequence(F.lit(1), F.lit(63)), shuffle(pos), lambda x, _: F.when(x < n, x).otherwise(shuffle(x)))
+    return F.when(walked < n, walked).otherwise(F.raise_error(F.lit("permutation left the range of positions")).cast("bigint"))
+
+
 def position_slice(indexed: DataFrame, start: int, length: int, pos: str = "pos") -> DataFrame:
     """Rows with ``start <= pos < start + length``."""
     return indexed.where((F.col(pos) >= start) & (F.col(pos) < start + length))
