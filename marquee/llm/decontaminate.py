@@ -165,6 +165,18 @@ def is_contaminated(n_words, n_hit):
     return (n_hit > 0) & (n_hit * WORDS_PER_HIT >= n_words)
 
 
+def _without(texts: spans.Texts, row: int, words: spans.Words, hit: np.ndarray) -> str:
+    """Text ``row`` of the slice without its hit words and what stands between them."""
+    at, to = np.searchsorted(words.rows, [row, row + 1])
+    edges = np.diff(np.concatenate([[0], hit[at:to].astype(np.int8), [0]]))
+    lo, out = int(texts.offsets[row]), []
+    for a, b in zip(np.flatnonzero(edges == 1) + at, np.flatnonzero(edges == -1) + at - 1):
+        out.append(texts.data[lo:words.starts[a]].tobytes())
+        lo = int(words.ends[b])
+    out.append(texts.data[lo:texts.offsets[row + 1]].tobytes())
+    return b"".join(out).decode("utf-8")
+
+
 def _filter(text: str, sets, words_per_hit: int, cut: bool):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,16 +187,7 @@ def _filter(text: str, sets, words_per_hit: int, cut: bool):
                 if cut:
                     bodies = part.column(text).to_pylist()
                     for row in np.flatnonzero(hits):
-                        mine = hit[words.rows == row]
-                        gone = np.diff(np.concatenate([[0], mine.astype(np.int8), [0]]))
-                        at = np.searchsorted(words.rows, row)
-                        first, last = np.flatnonzero(gone == 1) + at, np.flatnonzero(gone == -1) + at - 1
-                        lo, out = int(texts.offsets[row]), []
-                        for a, b in zip(first, last):
-                            out.append(texts.data[lo:words.starts[a]].tobytes())
-                            lo = int(words.ends[b])
-                        out.append(texts.data[lo:texts.offsets[row + 1]].tobytes())
-                        bodies[row] = b"".join(out).decode("utf-8")
+                        bodies[row] = _without(texts, row, words, hit)
                     index = part.schema.get_field_index(text)
                     yield part.set_column(index, part.schema.field(index), pa.array(bodies, part.schema.field(index).type))
                 else:
@@ -193,6 +196,19 @@ def _filter(text: str, sets, words_per_hit: int, cut: bool):
     return keep
 
 
+def _cut_marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the words marked in ``hit_words`` out of ``body``."""
+    for batch in batches:
+        bodies = batch.column("body").to_pylist()
+        for i, bits in enumerate(batch.column("hit_words").to_pylist()):
+            if bits:
+                texts = next(spans.text_slices(pa.array([bodies[i]])))
+                words = spans.find_words(texts.lowered(), spans.LETTERS_DIGITS)
+                hit = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(words.rows)).astype(bool)
+                bodies[i] = _without(texts, 0, words, hit)
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(bodies, pa.string())], names=["row", "body"])
+
+
 def remove_contamination(documents: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                          item_text: str = "text", words_per_window: int = WINDOW_WORDS, action: str = "documents",
                          pass_bytes: int = PASS_BYTES) -> DataFrame:
@@ -200,18 +216,24 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, text: str =
 
     ``action="documents"`` drops rows in which at least one word in twenty is hit, and leaves the
     others unchanged; ``action="spans"`` keeps every row and removes the hit passages.
-    Null and empty texts stay.  Dropping needs all windows at once: a benchmark of more than
-    ``pass_bytes`` goes through ``mark_contamination`` instead.
+    Null and empty texts stay.  A benchmark of more than ``pass_bytes`` of text is taken in several passes
+    over the documents, with the same result.
     """
     if action not in ("documents", "spans"):
         raise ValueError(f"action must be 'documents' or 'spans', not {action!r}")
     spark = documents.sparkSession
     items = benchmark.select(F.col(item_id).alias("item"), F.col(item_text).alias("words"))
     total = items.agg(F.sum(F.octet_length("words"))).first()[0] or 0
-    if total > pass_bytes:
-        raise ValueError(f"the benchmark holds {total} bytes of text; mark_contamination takes it in passes")
-    sets = spark.sparkContext.broadcast(window_sets([tuple(r) for r in items.collect()], words_per_window))
-    return documents.mapInArrow(_filter(text, sets, WORDS_PER_HIT, action == "spans"), documents.schema)
+    if total <= pass_bytes:
+        sets = spark.sparkContext.broadcast(window_sets([tuple(r) for r in items.collect()], words_per_window))
+        return documents.mapInArrow(_filter(text, sets, WORDS_PER_HIT, action == "spans"), documents.schema)
+    rows = documents.select(F.struct("*").alias("row"), F.col(text).alias("body"))
+    marked = mark_contamination(rows, items, "row", "body", "item", "words", words_per_window, pass_bytes)
+    if action == "documents":
+        return marked.where(~is_contaminated(F.col("n_words"), F.col("n_hit"))).select("row.*")
+    schema = f"row {marked.schema['row'].dataType.simpleString()}, body string"
+    return marked.select("row", "body", "hit_words").mapInArrow(_cut_marked, schema).select(
+        *[F.col("body").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in documents.columns])
 
 
 def run_benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_COPIES = 2
 # Documents that one task rounds together; larger sources are split into groups of about this many.
-ROUND_TOGETHER = 50_000
+ROUND_TOGETHER = 10_000
 TOLERANCE = 1e-9
 MAX_STEPS = 60
 
@@ -87,6 +87,8 @@ def source_tilts(sizes: DataFrame, targets: DataFrame, max_copies: int = MAX_COP
         if miss is None or miss < TOLERANCE:
             break
         state = _newton_step(totals).checkpoint()
+    else:
+        raise RuntimeError(f"source tilts did not settle in {MAX_STEPS} steps; the largest relative miss is {miss}")
     return state.select("key", "tilt")
 
 
@@ -104,8 +106,9 @@ def _round_group(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def row_hash(*columns: str) -> list[Column]:
-    """Two 64-bit hashes that together identify a row's values."""
-    return [F.xxhash64(*columns).alias("row_hash_1"), F.xxhash64(F.lit(1), *reversed(columns)).alias("row_hash_2")]
+    """Two 64-bit hashes that together identify a row's values; hashing skips nulls, so their places are hashed too."""
+    nulls = [F.isnull(c) for c in columns]
+    return [F.xxhash64(*columns, *nulls).alias("row_hash_1"), F.xxhash64(F.lit(1), *nulls, *reversed(columns)).alias("row_hash_2")]
 
 
 def mix_sources(documents: DataFrame, id_column: str = "doc_id", text: str = "text", source: str = "source",

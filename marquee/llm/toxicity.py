@@ -30,6 +30,7 @@ STEMS = (4, 5, 6)
 LEAST_DOCUMENTS, LEAST_SHARE = 3, 0.01
 # Least log ratio of its frequency in toxic documents to that in others.
 LEAST_LOG_RATIO = 2.5
+# Most entries of a lexicon, kept by toxic documents that hold them; it bounds what every task holds.
 LEXICON_TERMS = 4096
 NEAR_WORDS = 5
 # Every word has several hashes here, so slices are small.
@@ -130,7 +131,7 @@ def _term_contexts(terms):
     return contexts
 
 
-def learn_lexicon(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def learn_lexicon(training: DataFrame, most_terms: int = LEXICON_TERMS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and weights (log frequency ratios) of terms typical of toxic texts, from ``body`` and ``toxic``.
 
     A term must follow as many different words as the documents it needs: what only copies of one
@@ -143,7 +144,7 @@ def learn_lexicon(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     chosen = (training.select("body", "toxic").mapInArrow(_term_counts, "term bigint, toxic bigint, clean bigint")
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
               .where(F.col("toxic") >= least).select("term", "toxic", weight.alias("weight"))
-              .where(F.col("weight") >= LEAST_LOG_RATIO).orderBy(F.desc("toxic"), "term").limit(LEXICON_TERMS))
+              .where(F.col("weight") >= LEAST_LOG_RATIO).orderBy(F.desc("toxic"), "term").limit(most_terms))
     terms = sorted((r["term"] & (1 << 64) - 1, r["weight"]) for r in chosen.collect())
     shared = training.sparkSession.sparkContext.broadcast(np.array([t for t, _ in terms], dtype=np.uint64))
     contexts = (training.where("toxic = 1").select("body").mapInArrow(_term_contexts(shared), "term bigint, before bigint")
@@ -262,7 +263,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
     training = (texts.join(F.broadcast(chosen), "id").withColumn("fold", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(4)))
                 .select("toxic", "fold", "body").checkpoint())
     share = training.agg(F.avg("toxic")).first()[0] or 0.0
-    lexicon = learn_lexicon(training)
+    # The rows that calibrate the trees must be as new to the lexicon as later documents are.
+    lexicon = learn_lexicon(training.where("fold > 0"))
     rows = _add_features(training, lexicon).withColumnRenamed("toxic", "label").coalesce(4).checkpoint()
     grown = rows.where("fold > 0").groupBy("label").count().count()
     if grown < 2:

@@ -60,6 +60,16 @@ def test_removing_documents_and_spans(make):
     assert cut == {1: "Start. ! End", 2: "clean text", 3: None, 4: " other" * 400}
 
 
+@pytest.mark.parametrize("action", ["documents", "spans"])
+def test_several_passes_remove_what_one_removes(make, action):
+    items, docs = made_up_case()
+    table = make([(i, t, "other", None) for i, t in enumerate(docs)], "doc_id long, text string, row string, hit_words int")
+    items = make(items, "item_id long, text string")
+    once, often = (sorted(map(tuple, dc.remove_contamination(table, items, action=action, pass_bytes=n).collect()))
+                   for n in (1 << 20, 300))
+    assert once == often and sorted(map(str, once)) != sorted(str((i, t, "other", None)) for i, t in enumerate(docs))
+
+
 def test_empty_tables(make):
     docs, items = make([(1, "a b")], "doc_id long, text string"), make([], "item_id long, text string")
     assert dc.mark_contamination(docs, items).first()["n_hit"] == 0

@@ -65,3 +65,12 @@ def test_mix_repeats_rows(make):
 
 def test_empty_table(make):
     assert mixing.mix_sources(make([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_nulls_in_different_columns_make_different_rows(make):
+    rows = [(1, None, "a"), (1, "a", None), (2, "b", "b")]
+    table = make(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(table).collect()
+    assert len(mixed) == 3 and len({(r["row_hash_1"], r["row_hash_2"]) for r in mixed}) == 3
+    taken = [tuple(r) for r in mixing.take_mix(table).collect()]
+    assert len(taken) == sum(r["copies"] for r in mixed) and set(taken) <= set(rows)
