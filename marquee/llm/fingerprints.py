@@ -11,27 +11,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-SAMPLES = 16
+SAMPLES = 64
+# Groups of terms, a power of two, that share the samples among them.
+PARTS = 4
 # Hexadecimal digits that a fingerprint keeps of each sample.
 DIGITS = 4
 
 _SPACES = " \t\n\x0b\f\r"
 
 
+def _computed(rows: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
+    """``keep`` and new columns that later lambdas may refer to: a generator fixes their values once per row."""
+    made = F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()])))
+    return rows.select(*keep, made.alias(*columns))
+
+
 def shingles(texts: DataFrame, text: str, keep: list[str], words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row per run of ``words`` words (lower-cased, separated by ASCII white space): ``keep``, ``term`` and ``weight``.
+    """One row per different run of ``words`` words in each text: ``keep``, ``term`` (its hash) and ``weight`` (its count).
 
-    A run weighs as much as its letters (UTF-8 bytes).  A text of fewer words is one run, an empty or null
-    one a run of weight 1.
+    Words are lower-cased and separated by ASCII white space.  A text of fewer words is one run; so is an empty or
+    null one.  A text's runs are sorted and counted within its row, so no row is shuffled for it.
     """
     split = F.split(F.lower(F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(_SPACES))), r"[\x20\x09-\x0D]+")
     runs = F.greatest(F.size("words") - (words - 1), F.lit(1))
     columns = [f"word_{i}" for i in range(words)]
+    rows = texts.select(*keep, split.alias("words")).select(*keep, "words", runs.alias("runs"))
     aligned = F.arrays_zip(*[F.slice("words", i + 1, "runs").alias(c) for i, c in enumerate(columns)])
-    rows = (texts.select(*keep, split.alias("words")).select(*keep, "words", runs.alias("runs"))
-            .select(*keep, F.inline(aligned).alias(*columns)))
-    weight = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in columns[1:]), F.octet_length(columns[0]))
-    return rows.select(*keep, F.xxhash64(*columns).alias("term"), F.greatest(weight, F.lit(1)).cast("double").alias("weight"))
+    hashes = F.sort_array(F.transform(aligned, lambda run: F.xxhash64(*[run[c] for c in columns])))
+    rows = _computed(rows, keep, terms=hashes)
+    first = F.filter(F.sequence(F.lit(0), F.size("terms") - 1),
+                     lambda i: (i == 0) | (F.get("terms", i) != F.get("terms", i - 1)))
+    rows = _computed(rows, [*keep, "terms"], first=first)
+    counted = F.transform("first", lambda at, i: F.struct(
+        F.get("terms", at).alias("term"),
+        (F.coalesce(F.get("first", i + 1), F.size("terms")) - at).cast("double").alias("weight")))
+    return rows.select(*keep, F.inline(counted))
 
 
 def _sample_value(index: int) -> Column:
@@ -51,13 +65,19 @@ def _sample_value(index: int) -> Column:
 def sample_terms(terms: DataFrame, keep: list[str], samples: int = SAMPLES) -> DataFrame:
     """``keep`` and ``fingerprint`` per group of rows with equal ``keep``, from its ``term`` hashes and positive ``weight``.
 
-    A repeated term counts once with its largest weight's samples.  Each task reduces its rows to one per
-    group before anything is shuffled, so frequent terms and long documents do not gather anywhere.
+    A group holds each term once, with its whole weight.  Terms are dealt into ``PARTS`` by their hash and each part
+    draws its own share of the samples, so a term is tried for a few samples instead of all; a part without terms
+    takes the samples of the next one.  Each task reduces its rows to one per group and part before anything is
+    shuffled, so frequent terms and long documents do not gather anywhere.
     """
-    weighted = terms.select(*keep, "term", F.log("weight").alias("log_weight"))
-    least = weighted.groupBy(*keep).agg(*[F.min(_sample_value(i)).alias(f"sample_{i}") for i in range(samples)])
-    digits = [F.substring(F.lpad(F.hex(F.xxhash64(f"sample_{i}")), 16, "0"), 1, DIGITS) for i in range(samples)]
-    return least.select(*keep, F.lower(F.concat(*digits)).alias("fingerprint"))
+    drawn = range(samples // PARTS)
+    weighted = terms.select(*keep, "term", F.col("term").bitwiseAND(PARTS - 1).alias("share"), F.log("weight").alias("log_weight"))
+    least = weighted.groupBy(*keep, "share").agg(*[F.min(_sample_value(i)).alias(f"sample_{i}") for i in drawn])
+    digits = [F.substring(F.lpad(F.hex(F.xxhash64(f"sample_{i}")), 16, "0"), 1, DIGITS) for i in drawn]
+    parts = least.select(*keep, "share", F.lower(F.concat(*digits)).alias("digits")).groupBy(*keep).agg(
+        *[F.max(F.when(F.col("share") == p, F.col("digits"))).alias(f"part_{p}") for p in range(PARTS)])
+    filled = [F.coalesce(*[f"part_{(p + i) % PARTS}" for i in range(PARTS)]) for p in range(PARTS)]
+    return parts.select(*keep, F.concat(*filled).alias("fingerprint"))
 
 
 def fingerprints(texts: DataFrame, keep: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -21,10 +22,32 @@ def test_agreement_estimates_generalised_jaccard(make):
 
 
 def test_shingles(make):
-    rows = [(1, " A b\tc d e  F\n"), (2, "one two"), (3, None), (4, ""), (5, "é é é é é é")]
-    got = {r["k"]: (r["n"], r["w"]) for r in fp.shingles(make(rows, "k int, text string"), "text", ["k"]).groupBy("k").agg(
-        F.count("*").alias("n"), F.max("weight").alias("w")).collect()}
-    assert got == {1: (2, 5.0), 2: (1, 6.0), 3: (1, 1.0), 4: (1, 1.0), 5: (2, 10.0)}
+    rows = [(1, " A b\tc d e  F\n"), (2, "one two"), (3, None), (4, ""), (5, "é é É é é é é"), (6, "a b c d e " * 3)]
+    got = {r["k"]: r["w"] for r in fp.shingles(make(rows, "k int, text string"), "text", ["k"]).groupBy("k").agg(
+        F.sort_array(F.collect_list("weight")).alias("w")).collect()}
+    assert got == {1: [1, 1], 2: [1], 3: [1], 4: [1], 5: [3], 6: [2, 2, 2, 2, 3]}
+
+
+def test_single_pairs_of_texts_that_repeat_passages(make):
+    """Made-up texts: at the default setting each pair's likeness lies near its exact likeness over counted shingles."""
+    def counts(text):
+        words = text.split()
+        return Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+
+    rng, rows, exact = random.Random(5), [], []
+    for pair in range(60):
+        chorus, verse, other = (" ".join(str(rng.randrange(1000)) for _ in range(n)) for n in (20, 120, 60))
+        a = f"{verse} {chorus} " * rng.choice([1, 1, 3]) + f"{chorus} " * rng.choice([0, 10])
+        b = f"{verse} " + f"{chorus} " * rng.choice([0, 1, 10]) + other * rng.choice([0, 0, 1])
+        rows += [(pair, 0, a), (pair, 1, b)]
+        x, y = counts(a), counts(b)
+        exact.append((x & y).total() / (x | y).total())
+    prints = fp.fingerprints(make(rows, "pair int, side int, text string"), ["pair", "side"])
+    got = {r["pair"]: r["near"] for r in prints.groupBy("pair").pivot("side", [0, 1]).agg(F.first("fingerprint"))
+           .select("pair", fp.likeness("0", "1").alias("near")).collect()}
+    errors = [got[i] - e for i, e in enumerate(exact)]
+    assert max(map(abs, errors)) < 0.22 and abs(sum(errors)) / len(errors) < 0.03
+    assert max(exact) - min(exact) > 0.6
 
 
 def test_equal_texts_share_fingerprints(make):
