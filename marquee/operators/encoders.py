@@ -328,15 +328,18 @@ def sparse_multi_hot(df: DataFrame, input_col: str, output_col: str, sep: str =
     For wide vocabularies (director or cast names) a dense array per row would be
     mostly zeros; the fitted model emits a sparse 0/1 vector instead, indexed by
     item frequency.  Returns ``(fitted model, transformed DataFrame)``.  Every item gets
-    its place: more than ``vocab_size`` distinct items raise an error instead of dropping the rare ones.
+    its place: more than ``vocab_size`` items that ``min_df`` lets in raise an error instead of dropping the rare ones.
     """
     from pyspark.ml.feature import CountVectorizer
     tokens_col = f"_{output_col}_tokens"
     with_tokens = df.withColumn(tokens_col, F.coalesce(token_array(input_col, sep), F.array().cast("array<string>")))
     model = CountVectorizer(inputCol=tokens_col, outputCol=output_col, binary=True, minDF=min_df,
                             vocabSize=vocab_size).fit(with_tokens)
-    if len(model.vocabulary) == vocab_size and min_df <= 1.0:
-        distinct = with_tokens.select(F.explode(tokens_col)).distinct().count()
-        if distinct > vocab_size:
-            raise ValueError(f"{input_col!r} has {distinct} distinct items; vocab_size allows {vocab_size}")
+    if len(model.vocabulary) == vocab_size:
+        # A limit of 1 or more counts rows, a smaller one is a share of them.
+        least = min_df if min_df >= 1 else min_df * with_tokens.count()
+        held = with_tokens.select(F.explode(F.array_distinct(tokens_col)).alias("item")).groupBy("item").count()
+        wanted = held.where(F.col("count") >= least).count()
+        if wanted > vocab_size:
+            raise ValueError(f"{input_col!r} has {wanted} items in {min_df} or more rows; vocab_size allows {vocab_size}")
     return model, model.transform(with_tokens).drop(tokens_col)

@@ -4,9 +4,9 @@ Requests are read with Structured Streaming from the folder that receives the
 request files.  Repeated deliveries of a request id are dropped with streaming
 de-duplication state (no watermark, so a request that arrives late, with an
 earlier request time, is still answered once).  Each request is answered from a
-static table of per-name film counts that is built once from the catalogue and
-written beside the answers, so micro-batches join against files rather than
-recomputing it.  Answers go to a Parquet table; the checkpoint folder holds the
+static table of per-name film counts that each start builds from the catalogue in
+a folder of its own beside the answers, so micro-batches join against files rather
+than recomputing it, and a start that was cut short leaves nothing in the way.  Answers go to a Parquet table; the checkpoint folder holds the
 progress, so a stopped job restarts where it left off without losing or
 repeating answers.  For very many distinct request ids, run the session with
 the RocksDB state store provider.
@@ -14,14 +14,15 @@ the RocksDB state store provider.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.parsing import strip_ws
 from marquee.operators.dedupe import distinct_films
 from marquee.operators.matching import LIST_KINDS, ROLE_COLUMNS, role_cells
-from marquee.plans.output import fresh_output_path
+from marquee.plans.output import fresh_output_path, write_and_read
 from marquee.sources.catalog import LOOKUPS_SCHEMA, TableSet
 
 SEARCH_KINDS = list(ROLE_COLUMNS)
@@ -46,17 +47,12 @@ def answer_requests(requests: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def run_search_stream(spark: SparkSession, requests_dir: str, movies: DataFrame, output_dir: str,
-                      file_pattern: str = "lookups*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                      file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every request file available now, append answers under ``output_dir``, return the answers.
 
     Calling it again with the same ``output_dir`` resumes from the saved progress.
     """
-    counts_path = f"{output_dir}/name_counts"
-    try:
-        counts = spark.read.parquet(counts_path)
-    except AnalysisException:
-        name_film_counts(movies).write.parquet(counts_path)
-        counts = spark.read.parquet(counts_path)
+    counts = write_and_read(name_film_counts(movies), f"{output_dir}/name_counts/{uuid.uuid4().hex}")
     reader = spark.readStream.schema(LOOKUPS_SCHEMA).option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -71,8 +67,8 @@ def run_search_stream(spark: SparkSession, requests_dir: str, movies: DataFrame,
 def run_search_request_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer the ``lookups`` requests of a tables folder as a stream against its catalogue."""
     out = output_dir or fresh_output_path(spark, "search_request_stream")
-    return run_search_stream(spark, tables_dir, TableSet(spark, tables_dir).movies, out,
-                             file_pattern="lookups.parquet")
+    # The table may be one file or a folder of files; as a pattern its path covers both.
+    return run_search_stream(spark, f"{tables_dir}/lookups.parque[t]", TableSet(spark, tables_dir).movies, out)
 
 
 SEARCH_REQUEST_STREAM_SQL = """

@@ -71,3 +71,11 @@ def test_sparse_multi_hot_marks_each_distinct_item(spark):
     rows = {r["id"]: r["director_vec"] for r in out.collect()}
     assert {vocab[i] for i in rows[1].indices} == {"Al", "Bo"} and rows[2].values.tolist() == [1.0]
     assert rows[3].numNonzeros() == 0 and {vocab[i] for i in rows[4].indices} == {"Cy"}
+
+
+def test_sparse_multi_hot_refuses_to_drop_items_that_qualify(spark):
+    from marquee.operators.encoders import sparse_multi_hot
+    df = spark.createDataFrame([(1, "Al, Bo, Cy"), (2, "Bo, Al, Cy"), (3, "Di")], "id int, director string")
+    with pytest.raises(ValueError, match="3 items"):
+        sparse_multi_hot(df, "director", "v", min_df=2.0, vocab_size=2)
+    assert len(sparse_multi_hot(df, "director", "v", min_df=2.0, vocab_size=3)[0].vocabulary) == 3

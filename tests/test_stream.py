@@ -1,7 +1,8 @@
 import datetime as dt
+import os
 import tempfile
 
-from marquee.streaming.search_stream import run_search_stream
+from marquee.streaming.search_stream import run_search_request_stream, run_search_stream
 
 # Requests and films are made up for the test.
 FILMS = [("t1", "Al, Bo", "Di", "Wr", "Studio"), ("t1", "Al, Bo", "Di", "Wr", "Studio"),
@@ -31,3 +32,16 @@ def test_stream_restarts_without_losing_or_repeating(spark):
     got = {r["lookup_id"]: (r["name"], r["films"]) for r in again}
     assert len(again) == len(got)
     assert got == {1: ("Al", 2), 2: ("Di", 2), 4: (None, 0), 5: ("Studio", 2), 6: ("Wr", 1)}
+
+
+def test_tables_may_be_folders_and_an_interrupted_start_is_harmless(spark):
+    movies = spark.createDataFrame(FILMS, "imdb_title_id string, actors string, director string, writer string, "
+                                          "production_company string")
+    tables, out = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    _write(spark, FIRST + SECOND, tables, "lookups.parquet")
+    movies.write.parquet(f"{tables}/movies.parquet")
+    # What a start leaves that is stopped while it counts the names.
+    os.makedirs(f"{out}/name_counts/_temporary/0")
+    for _ in range(2):
+        got = {r["lookup_id"]: r["films"] for r in run_search_request_stream(spark, tables, out).collect()}
+        assert got == {1: 2, 2: 2, 4: 0, 5: 2, 6: 1}
