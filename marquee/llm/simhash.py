@@ -24,6 +24,8 @@ MAX_BITS = 4
 HASH_SEED = 42
 # Links held at once while one task compares the fingerprints of its index entries.
 LINKS_AT_ONCE = 1 << 20
+# Index keys with more fingerprints are not compared in all pairs, but by pieces of their remaining bits.
+CROWD = 256
 
 
 def _fingerprints(texts: spans.Texts, shingle_words: int) -> np.ndarray:
@@ -84,26 +86,60 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
-def _links_within(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect all fingerprints of equal key within ``max_bits``: (print, smaller-index root) pairs."""
-    n = len(keys)
-    left, right, held = [], [], 0
-    at, lag = np.arange(n), 0
+class _Links:
+    """Links between numbered prints; beyond ``LINKS_AT_ONCE`` only one to the root of its group stays for each print."""
+
+    def __init__(self, n: int):
+        self.n, self.held, self.left, self.right = n, 0, [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+
+    def add(self, left: np.ndarray, right: np.ndarray) -> None:
+        self.left.append(left)
+        self.right.append(right)
+        self.held += len(left)
+        if self.held > LINKS_AT_ONCE:
+            moved, root = self.roots()
+            self.left, self.right, self.held = [moved], [root], 0
+
+    def roots(self) -> tuple[np.ndarray, np.ndarray]:
+        root = local_roots(self.n, np.concatenate(self.left), np.concatenate(self.right))
+        moved = np.flatnonzero(root != np.arange(self.n))
+        return moved, root[moved]
+
+
+def _compare(keys: np.ndarray, prints: np.ndarray, places: np.ndarray, max_bits: int, links: _Links) -> None:
+    """Link all prints of equal key (sorted) that are within ``max_bits``; ``places`` are their numbers in ``links``."""
+    at, lag = np.arange(len(keys)), 0
     while len(at):
         lag += 1
-        at = at[at < n - lag]
+        at = at[at < len(keys) - lag]
         at = at[keys[at] == keys[at + lag]]
         near = at[np.bitwise_count(prints[at] ^ prints[at + lag]) <= max_bits]
-        left.append(near)
-        right.append(near + lag)
-        held += len(near)
-        if held > LINKS_AT_ONCE:
-            root = local_roots(n, np.concatenate(left), np.concatenate(right))
-            moved = np.flatnonzero(root != np.arange(n))
-            left, right, held = [moved], [root[moved]], 0
-    root = local_roots(n, np.concatenate([np.zeros(0, np.int64), *left]), np.concatenate([np.zeros(0, np.int64), *right]))
-    moved = np.flatnonzero(root != np.arange(n))
-    return prints[moved], prints[root[moved]]
+        links.add(places[near], places[near + lag])
+
+
+def _pieces(bits: int, count: int) -> list[int]:
+    """The set bits of ``bits`` dealt into ``count`` masks."""
+    places = [i for i in range(64) if bits >> i & 1]
+    edges = [len(places) * i // count for i in range(count + 1)]
+    return [sum(1 << p for p in places[lo:hi]) for lo, hi in zip(edges, edges[1:])]
+
+
+def _links_within(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all fingerprints of equal key within ``max_bits``: (print, smaller-index root) pairs."""
+    links = _Links(len(keys))
+    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    sizes = np.diff(starts, append=len(keys))
+    few = np.flatnonzero(np.repeat(sizes <= CROWD, sizes))
+    _compare(keys[few], prints[few], few, max_bits, links)
+    for lo, size in zip(starts[sizes > CROWD].tolist(), sizes[sizes > CROWD].tolist()):
+        crowd = prints[lo:lo + size]
+        # Bits in which the crowd differs are cut once more: two prints within the distance agree on one of the pieces.
+        for mask in _pieces(int(np.bitwise_or.reduce(crowd) ^ np.bitwise_and.reduce(crowd)), max_bits + 1):
+            piece = crowd & np.uint64(mask)
+            order = np.argsort(piece, kind="stable")
+            _compare(piece[order], crowd[order], lo + order, max_bits, links)
+    moved, root = links.roots()
+    return prints[moved], prints[root]
 
 
 def _verify(max_bits: int):

@@ -4,7 +4,7 @@ A file holds the tokens of consecutive documents.  Its ids are cut into blocks o
 block subtracts its minimum and packs the differences at the width that fits most of them, and keeps the
 few that need more bits in a list of exceptions.  Document ids and lengths are stored the same way.
 
-Layout (integers little-endian)::
+Layout (packed words little-endian, the trailer's integers big-endian)::
 
     frames     each: packed blocks of one column, then a line feed
     index      JSON: per column its length and the start of every block in the file
@@ -22,7 +22,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm import spans
@@ -203,7 +203,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, id_column
     """Encode texts with a ``tokenizers`` file (its content, not its path) and write them to the new folder ``path``.
 
     Documents lie in ascending order of their integer ids (null first, repeated ids by text), each followed by
-    ``end_id``.  Null texts count as empty.  File names sort in the order of the documents.
+    ``end_id``.  Null texts count as empty.  The part numbers in the file names rise in the order of the documents.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("body"))
@@ -231,13 +231,19 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     names=["doc_id", "start", "token_ids"])
 
 
+def part_number(path: str) -> Column:
+    """The number in the file name that Spark gives to the output of a task."""
+    return F.regexp_extract(path, r"part-(\d+)[^/]*$", 1).cast("long")
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a folder of token-id files: ``doc_id``, ``start`` (ids of all documents before it) and
     ``token_ids`` (its ids with the end id, as little-endian unsigned 32-bit integers)."""
     files = spark.read.format("binaryFile").load(path)
     # One row per file, so a window over all of them stays small; only their last bytes are looked at here.
     tokens = F.conv(F.hex(F.substring("content", -TRAILER - 1, 8)), 16, 10).cast("long")
-    before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    # Names carry the part's number, padded to five digits only, so it is the number that orders them.
+    before = Window.orderBy(part_number("path")).rowsBetween(Window.unboundedPreceding, -1)
     bases = (files.select("path", tokens.alias("tokens"))
              .select("path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base")))
     return (join_lookup(files.select("path", "content"), bases, "path", "inner").select("content", "base")

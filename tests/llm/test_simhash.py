@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
@@ -92,3 +93,27 @@ def test_dense_group_keeps_few_links(spark):
     prints = spark.range(1 << 12).select(F.col("id").alias("fingerprint"))
     links = simhash.fingerprint_links(prints)
     assert connected_components(links).where("root = 0").count() == 1 << 12
+
+
+def test_crowded_keys_lose_no_link():
+    """A key with more fingerprints than are compared in all pairs, among keys with few."""
+    rng = random.Random(5)
+    crowd = [rng.getrandbits(40) << 20 for _ in range(500)]
+    crowd += [p ^ sum(1 << b for b in rng.sample(range(20, 60), rng.randint(1, 5))) for p in crowd[:250]]
+    prints = [7, 6] + list(dict.fromkeys(crowd)) + [7, 255 << 40]
+    keys = [1, 1] + [2] * (len(prints) - 4) + [3, 3]
+    a, b = simhash._links_within(np.array(keys), np.array(prints, dtype=np.uint64), 4)
+    root = {}
+
+    def find(x):
+        while root.get(x, x) != x:
+            x = root[x]
+        return x
+    for x, y in zip(a.tolist(), b.tolist()):
+        assert find(x) != find(y)
+        root[find(x)] = find(y)
+    inside = prints[2:-2]
+    groups = brute_groups(list(range(len(inside))), inside, 4)
+    assert len(inside) > simhash.CROWD and len(set(groups)) < len(inside)
+    assert all((find(x) == find(y)) == (groups[i] == groups[j]) for i, x in enumerate(inside) for j, y in enumerate(inside[:i]))
+    assert find(7) == find(6) and find(255 << 40) == 255 << 40

@@ -79,3 +79,9 @@ def test_documents_round_trip_in_order(make, tmp_path, spark):
 def test_empty_table(make):
     content = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
     assert token_files.token_digests(make([], "doc_id long, text string"), content).count() == 0
+
+
+def test_files_are_ordered_by_number(make):
+    names = [f"file:/x/part-{n}-5-ab-c000.txt" for n in ("100000", "99999", "00002", "1000000")]
+    rows = make([(n,) for n in names], "path string").orderBy(token_files.part_number("path")).collect()
+    assert [r["path"] for r in rows] == [names[2], names[1], names[0], names[3]]
