@@ -1,10 +1,11 @@
 """Candidate features from a small hand-built feature table (names are made up for the test)."""
 
 import json
+import math
 
 import pytest
 
-from marquee.plans.candidates import candidate_features, normalize_candidates
+from marquee.plans.candidates import candidate_features, candidate_features_peak, normalize_candidates
 from marquee.plans.features import FEATURE_COLUMNS
 from marquee.plans.search import json_records
 
@@ -70,3 +71,15 @@ def test_json_records_round_trip(spark):
     assert rec == {"imdb_title_id": "tt2", "actors": "C", "country": None, "budget": None,
                    "worlwide_gross_income": "$ 9", "description": "x", "avg_vote": 7.5,
                    "production_company": None, "director": "Dj"}
+
+
+def test_peak_variant(spark):
+    """Made-up credits: Ann's best and latest films differ, and Cat has none."""
+    rows = [("Ann", "One", 2000, 1, 10.0, 1e6, 2.0), ("Ann", "Two", 2005, 2, 10.0, 5e8, 1.0), ("Bob", "One", 2000, 3, 10.0, 1e6, 4.0)]
+    credits = spark.createDataFrame(rows, "acteur_name string, title string, year int, credit_seq bigint, budget double, "
+                                          "income double, shifted double")
+    got = {r["candidate_id"]: r for r in candidate_features_peak(_candidates(spark), _feature_table(spark), credits).collect()}
+    one, two = got[1], got[2]
+    assert (one["star_power"], one["actor1_films"], one["actor2_films"], one["actor3_films"]) == (8.0, 2, 1, 2)
+    assert one["prev_income"] == pytest.approx(10 ** ((8 + 6 + 8) / 3)) and one["budget"] == pytest.approx(math.log10(2.7e6))
+    assert (two["star_power"], two["actor1_films"], two["actor3_films"], two["prev_income"]) == (None, None, 1, None)
