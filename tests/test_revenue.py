@@ -83,3 +83,10 @@ def test_scoring_with_a_saved_model_only_reads_it(fitted):
     want = {r["imdb_title_id"]: 10 ** r["prediction"] for r in model.transform(table).collect()}
     got = {r["imdb_title_id"]: r["predicted_gross"] for r in score_with_saved(table, path).collect()}
     assert got == pytest.approx(want)
+
+
+def test_a_training_set_has_no_more_parts_than_its_rows_need(spark):
+    kept = R.training_set(spark.range(0, R.ROWS_PER_TASK + 1, 1, 40))
+    assert kept.rdd.getNumPartitions() == 2
+    assert kept.distinct().count() == R.ROWS_PER_TASK + 1
+    kept.unpersist()
