@@ -57,7 +57,7 @@ def forecast_ranges(training: DataFrame, candidates: DataFrame, coverage: float
     no forecast; its other unknown features count as 0, as in the served forecast.
     """
     part = F.pmod(F.xxhash64("imdb_title_id"), F.lit(parts)).cast("int")
-    rows = R.persist(training.withColumn("part", part))
+    rows = R.training_set(training.select("imdb_title_id", LABEL, *FEATURE_COLUMNS, part.alias("part")))
     tail = (1 - coverage) / 2
     error = F.col(LABEL) - F.col("prediction")
 
