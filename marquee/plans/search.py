@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,12 +63,13 @@ def run_actor_filmography(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = TableSet(spark, tables_dir)
     films = distinct_films(t.movies.select("imdb_title_id", "title", "actors", "budget"))
-    films = fx_convert(films, t.currencies)
+    films = fx_convert(films, t.currencies).persist(StorageLevel.MEMORY_AND_DISK)
     names = searched_names(t.lookups, kinds=("actor",))
     matches = pattern_matches(names, films.select("imdb_title_id", "actors"))
     rows = matches.join(films.select("imdb_title_id", "title", "budget_usd"), "imdb_title_id")
     numbered = running_by_key(rows, ["name"], [F.col("budget_usd").asc_nulls_first(), F.col("imdb_title_id").asc()],
                               count="_n")
+    films.unpersist(blocking=False)
     return numbered.select("name", (F.col("_n") - 1).alias("pos"), "imdb_title_id", "title")
 
 
