@@ -26,14 +26,19 @@ from marquee.plans.output import fresh_output_path, write_and_read
 from marquee.sources.catalog import LOOKUPS_SCHEMA, TableSet
 
 SEARCH_KINDS = list(ROLE_COLUMNS)
+FILMS_PER_TASK = 25_000
 
 
 def name_film_counts(movies: DataFrame) -> DataFrame:
-    """``(kind, name, films)``: distinct films naming each person or company (token mode)."""
-    films = distinct_films(movies.select("imdb_title_id", *ROLE_COLUMNS.values()))
-    cells = role_cells(films)
+    """``(kind, name, films)``: distinct films naming each person or company (token mode).
+
+    The films are dealt into parts of ``FILMS_PER_TASK``, so the names that one task gathers don't grow with the catalogue.
+    """
+    texts = movies.select("imdb_title_id", *ROLE_COLUMNS.values())
+    films = distinct_films(texts.repartition(movies.count() // FILMS_PER_TASK + 1, "imdb_title_id"))
     items = F.when(F.col("kind").isin(*LIST_KINDS), F.split("text", ", ")).otherwise(F.array("text"))
-    pairs = cells.select("kind", F.explode(items).alias("name"), "imdb_title_id").where("name != ''").distinct()
+    # Films are distinct, so a name only has to be distinct within its cell.
+    pairs = role_cells(films).select("kind", F.explode(F.array_distinct(items)).alias("name")).where("name != ''")
     return pairs.groupBy("kind", "name").agg(F.count(F.lit(1)).alias("films"))
 
 

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 import tempfile
 
+from marquee.streaming import search_stream
 from marquee.streaming.search_stream import run_search_request_stream, run_search_stream
 
 # Requests and films are made up for the test.
@@ -45,3 +46,12 @@ def test_tables_may_be_folders_and_an_interrupted_start_is_harmless(spark):
     for _ in range(2):
         got = {r["lookup_id"]: r["films"] for r in run_search_request_stream(spark, tables, out).collect()}
         assert got == {1: 2, 2: 2, 4: 0, 5: 2, 6: 1}
+
+
+def test_parts_of_the_name_counts_grow_with_the_catalogue(spark, monkeypatch):
+    monkeypatch.setattr(search_stream, "FILMS_PER_TASK", 10)
+    films = spark.createDataFrame([(f"t{i}", "Al, Bo, Al", None, None, "Studio") for i in range(100)],
+                                  "imdb_title_id string, actors string, director string, writer string, production_company string")
+    counts = search_stream.name_film_counts(films)
+    assert {tuple(r) for r in counts.collect()} == {("actor", "Al", 100), ("actor", "Bo", 100), ("company", "Studio", 100)}
+    assert ", 11), REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()
