@@ -2,7 +2,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from marquee.plans.candidates import candidate_features
+from marquee.operators import careers
+from marquee.plans import features
+from marquee.plans.candidates import candidate_features, run_candidate_features_peak
 from marquee.plans.features import FEATURE_COLUMNS, LABEL, film_features
 from marquee.sources.catalog import TableSet
 
@@ -33,3 +35,22 @@ def test_catalog_slice_keeps_last_position_per_title(spark, sf_medium):
     for r in table.where((F.col("pos") >= 100) & (F.col("pos") < 500)).select("title", "pos").collect():
         expected[r["title"]] = max(expected.get(r["title"], -1), r["pos"])
     assert got == expected and got
+
+
+def test_only_credits_of_complete_films_are_summarised(spark, sf_small, monkeypatch):
+    t = TableSet(spark, sf_small)
+    given = []
+    summarise = features.title_cast_features
+    monkeypatch.setattr(features, "title_cast_features", lambda credits, careers=None: given.append(
+        {r["title"] for r in careers.select("title").collect()}) or summarise(credits, careers))
+    table = features.film_features(t.movies, t.credits, t.currencies, t.price_index)
+    complete = {r["title"] for r in t.movies.na.drop("any", subset=["budget", "worlwide_gross_income"]).collect()}
+    assert {r["title"] for r in table.collect()} <= given[0] <= complete
+
+
+def test_careers_are_counted_once_for_the_peak_variant(spark, sf_small, monkeypatch):
+    scans = []
+    scan = careers.running_by_key
+    monkeypatch.setattr(careers, "running_by_key", lambda *a, **k: scans.append(a[1]) or scan(*a, **k))
+    run_candidate_features_peak(spark, sf_small)
+    assert scans == [["acteur_name"]]
