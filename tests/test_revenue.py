@@ -90,3 +90,7 @@ def test_a_training_set_has_no_more_parts_than_its_rows_need(spark):
     assert kept.rdd.getNumPartitions() == 2
     assert kept.distinct().count() == R.ROWS_PER_TASK + 1
     kept.unpersist()
+
+
+def test_parts_of_a_large_training_set_follow_the_cores():
+    assert [R.training_parts(rows, 12) for rows in (100, 45_000, 5_000_000, 100_000_000)] == [1, 3, 12, 201]
