@@ -6,7 +6,7 @@ from marquee.operators import careers
 from marquee.plans import features
 from marquee.plans.candidates import candidate_features, run_candidate_features_peak
 from marquee.plans.features import FEATURE_COLUMNS, LABEL, film_features
-from marquee.sources.catalog import TableSet
+from marquee.sources.catalog import SCHEMAS, TableSet
 
 
 def test_feature_table_shape_and_order(spark, sf_small):
@@ -26,6 +26,22 @@ def test_feature_table_shape_and_order(spark, sf_small):
     assert os.path.isdir(sf_small)
 
 
+def test_a_finished_table_does_not_read_the_catalogue_again(spark, tmp_path):
+    # A film and its cast, made up for this test.
+    rows = {
+        "movies": [("tt1", "Night Ferry", "2001", "2001-05-02", "Drama, Crime", "101", "Italy", "A. Reyes", "B. Holm", "Pier Films",
+                    "C. One, D. Two, E. Three", "A ferry is late.", 6.5, "$ 2000000", None, "$ 9000000")],
+        "credits": [(i, name, "Night Ferry", 2001, 2e6, 9e6, 0.0) for i, name in enumerate(["E. Three", "D. Two", "C. One"])],
+        "currencies": [("$", 1.0)], "price_index": [(2001, 50.0), (2018, 100.0)]}
+    for name, values in rows.items():
+        spark.createDataFrame(values, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    t = TableSet(spark, str(tmp_path))
+    table = film_features(t.movies, t.credits, t.currencies, t.price_index)
+    assert table.inputFiles() == []
+    assert [(r["pos"], r["title"], r["description"], r["genre_crime"], r["genre_war"]) for r in table.collect()] == [
+        (0, "Night Ferry", "A ferry is late.", 1, 0)]
+
+
 def test_catalog_slice_keeps_last_position_per_title(spark, sf_medium):
     from marquee.plans.search import catalog_records
     t = TableSet(spark, sf_medium)
