@@ -11,7 +11,7 @@ from marquee.models import revenue as R
 from marquee.models.explanations import explain_forecasts
 from marquee.operators.encoders import token_array
 from marquee.plans.candidates import candidate_features
-from marquee.plans.features import FEATURE_COLUMNS, film_features
+from marquee.plans.features import FEATURE_COLUMNS, MODEL_TABLE_COLUMNS, film_features
 from marquee.plans.modeling import train_and_save
 from marquee.sources.catalog import TableSet
 
@@ -19,7 +19,7 @@ from marquee.sources.catalog import TableSet
 def run_forecast_explanations(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """What each of the 35 model features adds to or takes from every candidate film's forecast."""
     t = TableSet(spark, tables_dir)
-    table = R.persist(film_features(t.movies, t.credits, t.currencies, t.price_index))
+    table = R.persist(film_features(t.movies, t.credits, t.currencies, t.price_index, columns=MODEL_TABLE_COLUMNS))
     model, path = train_and_save(spark, table, model_dir)
     return explain_forecasts(model, path, R.upper_half(table), candidate_features(t.candidates, table), "candidate_id", FEATURE_COLUMNS)
 
@@ -60,7 +60,7 @@ def run_release_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``best`` marks the month of the highest forecast; ties go to fewer rivals, then to the earlier month.
     """
     t = TableSet(spark, tables_dir)
-    table = R.persist(film_features(t.movies, t.credits, t.currencies, t.price_index))
+    table = R.persist(film_features(t.movies, t.credits, t.currencies, t.price_index, columns=MODEL_TABLE_COLUMNS))
     model = R.fit_served(table)
     known = candidate_features(t.candidates, table).na.fill(0.0, subset=FEATURE_COLUMNS)
     months = release_rivals(t.candidates).join(known, "candidate_id")

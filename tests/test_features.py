@@ -70,3 +70,12 @@ def test_careers_are_counted_once_for_the_peak_variant(spark, sf_small, monkeypa
     monkeypatch.setattr(careers, "running_by_key", lambda *a, **k: scans.append(a[1]) or scan(*a, **k))
     run_candidate_features_peak(spark, sf_small)
     assert scans == [["acteur_name"]]
+
+
+def test_leaving_texts_out_changes_no_row(spark, sf_small):
+    t = TableSet(spark, sf_small)
+    tables = [features.film_features(t.movies, t.credits, t.currencies, t.price_index, columns=c)
+              for c in (None, features.MODEL_TABLE_COLUMNS)]
+    assert tables[1].columns == features.MODEL_TABLE_COLUMNS
+    full, narrow = (sorted(map(tuple, x.select(features.MODEL_TABLE_COLUMNS).collect())) for x in tables)
+    assert full and narrow == full

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.ordering import contiguous_fold, global_index, time_series_first_train_fold, \
     time_series_test_fold
-from marquee.operators.running import Lag, running_by_key
+from marquee.operators.running import Lag, large_keys, running_by_key
 
 
 def _rows(n=400, seed=3):
@@ -64,6 +64,22 @@ def test_running_by_key_is_independent_of_chunk_count(spark):
     assert a == b
 
 
+def test_large_and_other_keys_get_the_same_running_values(spark):
+    df = spark.createDataFrame(_rows(seed=5), "seq bigint, key string, year int, v double").persist()
+    found = df.where(F.xxhash64("key").isin(large_keys(df, ["key"], 10))).select("key").distinct().collect()
+    assert [r["key"] for r in found] == ["hot"]
+
+    def run(**options):
+        got = running_by_key(df, ["key"], [F.col("year").asc_nulls_first(), F.col("seq").asc()], count="n",
+                             sums={"s": F.col("v")}, lags={"p": Lag(F.col("v"), 0.0)}, **options)
+        return got.dtypes, sorted(map(tuple, got.collect()), key=lambda r: r[1])
+
+    whole = run(chunks=10)
+    assert run(chunks=10, keep_input=False) == whole
+    # No key can hold more than all rows, so all take the plain window.
+    assert run(chunks=1, keep_input=False) == whole
+
+
 def test_global_index_is_dense_and_ordered(spark):
     rnd = random.Random(1)
     rows = [(i, rnd.choice([0, 0, 0, 5, 7, None])) for i in range(500)]  # many ties on the leading key
